@@ -17,12 +17,17 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "mastline") -> SparkSession:
-    """A session for local runs and tests. On a cluster, use the cluster's own session."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "mastline",
+                  checkpoint: str | None = None) -> SparkSession:
+    """A session for local runs and tests. On a cluster, use the cluster's own session,
+    whose ``spark.checkpoint.dir`` names the shared work folder."""
     builder = SparkSession.builder.master(master).appName(app)
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -43,10 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    local = tempfile.mkdtemp(prefix="mastline-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="mastline-"))
+    return spark.sparkContext.getCheckpointDir().removeprefix("file:")
 
 
 def work_root(spark: SparkSession, job: str) -> str:

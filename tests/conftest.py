@@ -12,11 +12,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=8, app="mastline-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="mastline-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    session = build_session("local[4]", shuffle_partitions=8, app="mastline-tests",
+                            checkpoint=tempfile.mkdtemp(prefix="mastline-tests-"))
     yield session
     session.stop()
 
