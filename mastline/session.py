@@ -18,6 +18,9 @@ SESSION_DEFAULTS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Archives travel to the Python workers a few at a time: one zip can hold a
+    # whole department.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,11 @@ SCHEMAS = {
 }
 
 
+def column_names(name: str) -> list[str]:
+    """Column names of a table, in schema order."""
+    return re.findall(r"(?:^|,\s*)(\w+)\s", SCHEMAS[name])
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of a table inside an input folder: ``name.parquet`` or a ``name`` folder."""
     single = os.path.join(folder, f"{name}.parquet")
