@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import datetime as dt
+
 from mastline.functions import mail
+from mastline.operators import ingest
 from mastline.operators import notices as ops
+from mastline.plans import mailbox
+from mastline.session import work_root
+from mastline.sources import store
 from mastline.sources.tables import read_tables
 
+# Load time stamped on files staged by the default ticks.
+TICK_LOADED_AT = dt.datetime(2026, 7, 6, 21, 0, 0)
+
 _TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"
 _EXPORT = f"trim(subject, {_TRIM}) = '{mail.EXPORT_SUBJECT}'"
 # Bytes of 0x80 and above stand as '?': they only occur outside the ASCII token.
@@ -91,3 +100,58 @@ def attachment_filenames(spark: SparkSession, folder: str) -> DataFrame:
     """Each download's attachment file name from its Content-Disposition header."""
     d = read_tables(spark, folder, "downloads")["downloads"]
     return d.select("download_id", mail.attachment_filename("headers").alias("filename"))
+
+
+def _staged_outcome(spark: SparkSession, folder: str, order: DataFrame, job: str) -> None:
+    """Stage the ok files of processed notices, trace the outcomes, drop processed notices."""
+    t = read_tables(spark, folder, "supports", "antennes", "downloads", "departements", "import_trace", "notices")
+    loaded_at = TICK_LOADED_AT
+    root = work_root(spark, job)
+    ok = order.where(F.col("status") == "ok")
+    mailbox.stage_files(t["supports"], t["antennes"], t["downloads"], ok, root, loaded_at)
+    labels = ingest.delivery_labels(ingest.parsed(t["downloads"].join(ok, "download_id", "left_semi"))["supports"])
+    processed = order.where(F.col("download_id").isNotNull()).join(labels, "download_id", "left")
+    trace = t["import_trace"].unionByName(mailbox.trace_rows(processed, t["departements"], t["import_trace"], loaded_at))
+    store.write_table(trace, store.join(root, "import_trace"))
+    deleted = order.select("msg_index")
+    store.write_table(t["notices"].join(deleted, "msg_index", "left_anti"), store.join(root, "notices"))
+
+
+def mailbox_import_tick(spark: SparkSession, folder: str) -> DataFrame:
+    """One import tick: the oldest usable notice, its token, the download it links to
+    and that file's status; the file is staged when ok and the notice deleted."""
+    t = read_tables(spark, folder, "notices", "downloads")
+    first = mailbox.ticks(t["notices"], t["downloads"]).where((F.col("tick") == 1) & (F.col("action") == "processed"))
+    _staged_outcome(spark, folder, first, "mailbox_import_tick")
+    return first.select("msg_index", "token", "download_id", "status")
+
+
+def drain_mailbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Import ticks until the mailbox is empty: each notice with the tick that deletes it,
+    whether it was processed or discarded, and the status of the file it linked to."""
+    t = read_tables(spark, folder, "notices", "downloads")
+    all_ticks = mailbox.ticks(t["notices"], t["downloads"])
+    written = store.persist(all_ticks, store.join(work_root(spark, "drain_mailbox"), "ticks"))
+    _staged_outcome(spark, folder, written.where(F.col("action") == "processed"), "drain_mailbox")
+    return written.select("msg_index", "tick", "action", "status")
+
+
+_USABLE = f"({_EXPORT}) AND token IS NOT NULL"
+_STATUS = f"""CASE WHEN d.length = 0 THEN 'empty' WHEN d.length <= {mail.MAX_ERROR_BYTES} THEN
+  CASE WHEN contains(decode(d.content), '{mail.EXPIRED_SENTENCE.replace("'", "''")}') THEN 'expired' ELSE 'too_small' END
+  ELSE 'ok' END"""
+
+DRAIN_MAILBOX_SQL = f"""WITH {_LINKS},
+u AS (SELECT *, {_USABLE} AS usable, '{mail.LINK_PREFIX}' || token AS link FROM l),
+t AS (SELECT *, CAST(1 + count(*) FILTER (WHERE usable) OVER (ORDER BY msg_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS INT) AS tick FROM u),
+s AS (SELECT d.url, {_STATUS} AS status FROM downloads d JOIN (SELECT url, min(download_id) AS m FROM downloads GROUP BY url) f
+      ON f.url = d.url AND f.m = d.download_id)
+SELECT t.msg_index, coalesce(t.tick, 1) AS tick, CASE WHEN t.usable THEN 'processed' ELSE 'discarded' END AS action,
+       CASE WHEN t.usable THEN s.status END AS status
+FROM t LEFT JOIN s ON s.url = t.link"""
+
+MAILBOX_IMPORT_TICK_SQL = f"""WITH {_LINKS},
+u AS (SELECT * FROM l WHERE {_USABLE} ORDER BY msg_index LIMIT 1),
+s AS (SELECT d.url, d.download_id, {_STATUS} AS status FROM downloads d
+      JOIN (SELECT url, min(download_id) AS m FROM downloads GROUP BY url) f ON f.url = d.url AND f.m = d.download_id)
+SELECT u.msg_index, u.token, s.download_id, s.status FROM u LEFT JOIN s ON s.url = '{mail.LINK_PREFIX}' || u.token"""

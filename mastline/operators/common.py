@@ -65,22 +65,31 @@ def staged_masts(supports: DataFrame, columns: list[str] | tuple[str, ...] = ())
         "support_id", *[F.col(f"w.{c}").alias(c) for c in (*MAST_ORDER, *wanted)])
 
 
-def distributed_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... in the order of ``order_cols`` without a global window.
+def distributed_running_sum(df: DataFrame, order_cols: list, value, out: str, partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` in the order of ``order_cols`` (inclusive), without a
+    global window.
 
-    Rows are range-partitioned on the order, numbered inside each partition, and
-    shifted by the row counts of the partitions before them. Only the per-partition
-    counts (one row per partition) are combined in one place.
+    Rows are range-partitioned on the order and summed inside each partition; each
+    partition is then shifted by the totals of the partitions before it. Only the
+    per-partition totals (one row per partition) meet in one place.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = df.repartitionByRange(n, *cols).withColumn("_part", F.spark_partition_id())
+    value = F.col(value) if isinstance(value, str) else value
+    ranged = (df.withColumn("_v", value.cast("bigint")).repartitionByRange(n, *cols)
+              .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
+        "_local", F.sum("_v").over(Window.partitionBy("_part").orderBy(*cols)
+                                   .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    totals = ranged.groupBy("_part").agg(F.sum("_v").alias("_n"))
+    offsets = totals.select(
+        "_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
     return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+            .withColumn(out, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
+            .drop("_part", "_local", "_offset", "_v"))
+
+
+def distributed_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... in the order of ``order_cols`` without a global window."""
+    ranked = distributed_running_sum(df, order_cols, F.lit(1), rank_col, partitions)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))

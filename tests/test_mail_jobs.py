@@ -63,3 +63,24 @@ def test_attachment_filenames(spark):
 def test_triage_matches_reference_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(jobs.triage_downloads(spark, folder), folder, jobs.TRIAGE_DOWNLOADS_SQL)
+
+
+@pytest.mark.parametrize("job,sql", [(jobs.drain_mailbox, jobs.DRAIN_MAILBOX_SQL),
+                                     (jobs.mailbox_import_tick, jobs.MAILBOX_IMPORT_TICK_SQL)],
+                         ids=["drain", "tick"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ticks_match_reference_sql(spark, request, which, job, sql):
+    folder = request.getfixturevalue(which)
+    assert_same(job(spark, folder), folder, sql)
+
+
+def test_running_sum_matches_python(spark):
+    from mastline.operators.common import distributed_running_sum
+    rows = [(i, (i * 7) % 3 == 0) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "k bigint, f boolean")
+    got = {r.k: r.s for r in distributed_running_sum(df, ["k"], df.f.cast("int"), "s", partitions=5).collect()}
+    total, want = 0, {}
+    for k, f in rows:
+        total += int(f)
+        want[k] = total
+    assert got == want
