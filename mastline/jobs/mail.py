@@ -19,11 +19,11 @@ from mastline.sources.tables import read_tables
 TICK_LOADED_AT = dt.datetime(2026, 7, 6, 21, 0, 0)
 
 _TRIM = "' ' || chr(9) || chr(10) || chr(13) || chr(0) || chr(11)"
-_EXPORT = f"trim(subject, {_TRIM}) = '{mail.EXPORT_SUBJECT}'"
+EXPORT_SUBJECT_SQL = f"trim(subject, {_TRIM}) = '{mail.EXPORT_SUBJECT}'"
 # Bytes of 0x80 and above stand as '?': they only occur outside the ASCII token.
 _DECODED = ("url_decode(regexp_replace(regexp_replace(replace(replace(regexp_replace(body, '=\\r?\\n', '', 'g'), '%', '%25'), "
             "'+', '%2B'), '=[89A-Fa-f][0-9A-Fa-f]', '?', 'g'), '=([0-7][0-9A-Fa-f])', '%\\1', 'g'))")
-_LINKS = f"""l AS (
+LINKS_CTE = f"""l AS (
   SELECT *, CASE WHEN strpos(d, '{mail.LINK_PREFIX}') > 0
                  THEN substr(d, strpos(d, '{mail.LINK_PREFIX}') + {len(mail.LINK_PREFIX)}, {mail.TOKEN_LENGTH}) END AS token
   FROM (SELECT *, {_DECODED} AS d FROM notices)
@@ -36,7 +36,7 @@ def filter_export_notices(spark: SparkSession, folder: str) -> DataFrame:
     return ops.export_notices(n).select("msg_index", "sender", "subject", "received_at")
 
 
-FILTER_EXPORT_NOTICES_SQL = f"SELECT msg_index, sender, subject, received_at FROM notices WHERE {_EXPORT}"
+FILTER_EXPORT_NOTICES_SQL = f"SELECT msg_index, sender, subject, received_at FROM notices WHERE {EXPORT_SUBJECT_SQL}"
 
 
 def extract_download_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +45,7 @@ def extract_download_links(spark: SparkSession, folder: str) -> DataFrame:
     return ops.with_links(n).select("msg_index", "token", "url")
 
 
-EXTRACT_DOWNLOAD_LINKS_SQL = f"""WITH {_LINKS}
+EXTRACT_DOWNLOAD_LINKS_SQL = f"""WITH {LINKS_CTE}
 SELECT msg_index, token, '{mail.LINK_PREFIX}' || token AS url FROM l"""
 
 
@@ -55,9 +55,9 @@ def pick_notice(spark: SparkSession, folder: str) -> DataFrame:
     return ops.usable_notices(n).orderBy("msg_index").limit(1).select("msg_index", "token", "url")
 
 
-PICK_NOTICE_SQL = f"""WITH {_LINKS}
+PICK_NOTICE_SQL = f"""WITH {LINKS_CTE}
 SELECT msg_index, token, '{mail.LINK_PREFIX}' || token AS url FROM l
-WHERE {_EXPORT} AND token IS NOT NULL ORDER BY msg_index LIMIT 1"""
+WHERE {EXPORT_SUBJECT_SQL} AND token IS NOT NULL ORDER BY msg_index LIMIT 1"""
 
 
 def newest_notice(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,9 +78,9 @@ def match_downloads_to_notices(spark: SparkSession, folder: str) -> DataFrame:
             .select("download_id", "msg_index", F.coalesce("n_notices", F.lit(0)).alias("n_notices")))
 
 
-MATCH_DOWNLOADS_TO_NOTICES_SQL = f"""WITH {_LINKS},
+MATCH_DOWNLOADS_TO_NOTICES_SQL = f"""WITH {LINKS_CTE},
 u AS (SELECT '{mail.LINK_PREFIX}' || token AS url, count(*) AS n, min(msg_index) AS m FROM l
-      WHERE {_EXPORT} AND token IS NOT NULL GROUP BY 1)
+      WHERE {EXPORT_SUBJECT_SQL} AND token IS NOT NULL GROUP BY 1)
 SELECT d.download_id, u.m AS msg_index, CAST(coalesce(u.n, 0) AS BIGINT) AS n_notices
 FROM downloads d LEFT JOIN u ON u.url = d.url"""
 
@@ -136,13 +136,13 @@ def drain_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("msg_index", "tick", "action", "status")
 
 
-_USABLE = f"({_EXPORT}) AND token IS NOT NULL"
+USABLE_SQL = f"({EXPORT_SUBJECT_SQL}) AND token IS NOT NULL"
 _STATUS = f"""CASE WHEN d.length = 0 THEN 'empty' WHEN d.length <= {mail.MAX_ERROR_BYTES} THEN
   CASE WHEN contains(decode(d.content), '{mail.EXPIRED_SENTENCE.replace("'", "''")}') THEN 'expired' ELSE 'too_small' END
   ELSE 'ok' END"""
 
-DRAIN_MAILBOX_SQL = f"""WITH {_LINKS},
-u AS (SELECT *, {_USABLE} AS usable, '{mail.LINK_PREFIX}' || token AS link FROM l),
+DRAIN_MAILBOX_SQL = f"""WITH {LINKS_CTE},
+u AS (SELECT *, {USABLE_SQL} AS usable, '{mail.LINK_PREFIX}' || token AS link FROM l),
 t AS (SELECT *, CAST(1 + count(*) FILTER (WHERE usable) OVER (ORDER BY msg_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS INT) AS tick FROM u),
 s AS (SELECT d.url, {_STATUS} AS status FROM downloads d JOIN (SELECT url, min(download_id) AS m FROM downloads GROUP BY url) f
       ON f.url = d.url AND f.m = d.download_id)
@@ -150,8 +150,8 @@ SELECT t.msg_index, coalesce(t.tick, 1) AS tick, CASE WHEN t.usable THEN 'proces
        CASE WHEN t.usable THEN s.status END AS status
 FROM t LEFT JOIN s ON s.url = t.link"""
 
-MAILBOX_IMPORT_TICK_SQL = f"""WITH {_LINKS},
-u AS (SELECT * FROM l WHERE {_USABLE} ORDER BY msg_index LIMIT 1),
+MAILBOX_IMPORT_TICK_SQL = f"""WITH {LINKS_CTE},
+u AS (SELECT * FROM l WHERE {USABLE_SQL} ORDER BY msg_index LIMIT 1),
 s AS (SELECT d.url, d.download_id, {_STATUS} AS status FROM downloads d
       JOIN (SELECT url, min(download_id) AS m FROM downloads GROUP BY url) f ON f.url = d.url AND f.m = d.download_id)
 SELECT u.msg_index, u.token, s.download_id, s.status FROM u LEFT JOIN s ON s.url = '{mail.LINK_PREFIX}' || u.token"""

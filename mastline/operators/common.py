@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions.text import name_key
+from mastline.session import checkpoint_dir
 
 # Largest lookup (allocation bands, tracked operators, ledger rows) that is broadcast
 # to every task. Larger lookups are joined by shuffling instead.
@@ -71,13 +72,16 @@ def distributed_running_sum(df: DataFrame, order_cols: list, value, out: str, pa
 
     Rows are range-partitioned on the order and summed inside each partition; each
     partition is then shifted by the totals of the partitions before it. Only the
-    per-partition totals (one row per partition) meet in one place.
+    per-partition totals (one row per partition) meet in one place. The partitioned
+    rows are checkpointed once, so both reads see the same partition of every row.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = partitions or spark.sparkContext.defaultParallelism
     cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     value = F.col(value) if isinstance(value, str) else value
     ranged = (df.withColumn("_v", value.cast("bigint")).repartitionByRange(n, *cols)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
     local = ranged.withColumn(
         "_local", F.sum("_v").over(Window.partitionBy("_part").orderBy(*cols)
                                    .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
