@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mastline.operators import matrix as mx
 from mastline.operators.common import staged_masts, tracked_operators
+from mastline.plans.cycle import run_cycle
 from mastline.plans.publish import publish
 from mastline.session import work_root
 from mastline.sources import snapshots, store
@@ -61,3 +62,15 @@ SELECT 'staging' AS stage, table_name, n, lo, hi, ok FROM g
 UNION ALL
 SELECT 'published', table_name, CASE WHEN (SELECT bool_and(ok) FROM g) THEN n END, lo, hi,
        CASE WHEN (SELECT bool_and(ok) FROM g) THEN ok ELSE false END FROM g"""
+
+
+# Start time of the default weekly cycle.
+CYCLE_START = dt.datetime(2026, 7, 6, 20, 0, 0)
+
+
+def run_full_cycle(spark: SparkSession, folder: str, now: dt.datetime = CYCLE_START, f: float = 1.0) -> DataFrame:
+    """A whole weekly cycle: reset, requests, mailbox ingest, then post-import and
+    publish once no department is pending or missing. Returns the cycle's report."""
+    tables = read_tables(spark, folder, "departements", "notices", "downloads", "replies", "supports", "antennes",
+                         "frequences", "exploitants")
+    return run_cycle(spark, tables, work_root(spark, "run_full_cycle"), now, f)
