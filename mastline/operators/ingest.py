@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from mastline.functions import mail
 from mastline.functions.departments import postal_prefix
-from mastline.operators.common import distributed_rank
+from mastline.operators.common import bounded_broadcast
+from mastline.session import checkpoint_dir
 from mastline.sources import archives as arc
 
 
@@ -25,8 +26,13 @@ def parsed(downloads: DataFrame) -> dict[str, DataFrame]:
 
     Returns ``records`` (raw), ``supports`` and ``antennes`` (typed, accepted and
     rejected), and ``files`` (one row per ok download with its archive name)."""
+    spark = downloads.sparkSession
+    checkpoint_dir(spark)
     d = deliveries(downloads).where(F.col("status") == "ok")
-    records = arc.read_export_archives(d)
+    # Archives are the unit of work: spread them over tasks, expand them once, and
+    # keep the records so the typed views below do not unzip again.
+    spread = d.repartition(spark.sparkContext.defaultParallelism, "download_id")
+    records = arc.read_export_archives(spread).checkpoint(eager=True)
     readable = records.where(F.col("ok")).select("download_id").distinct()
     files = d.select("download_id", "archive", "url").join(readable, "download_id", "left_semi")
     names = files.select("download_id", "archive")
@@ -61,11 +67,20 @@ def delivery_labels(masts: DataFrame) -> DataFrame:
 
 def new_antenna_rows(batch: DataFrame, first_id: int, loaded_at: dt.datetime) -> DataFrame:
     """Accepted antenna records as staged rows: fresh dense ids from ``first_id`` in
-    (archive, download, record) order, the load time and activee = 1."""
+    (archive, download, record) order, the load time and activee = 1.
+
+    Records are numbered inside their own file (a file is one delivery, bounded by the
+    provider's export size); each file is shifted by the records of the files before
+    it, computed over one row per file."""
     rows = batch.where(F.col("accepted"))
-    ranked = distributed_rank(rows, ["archive", "download_id", "row_no"], "_rank")
+    per_file = rows.groupBy("archive", "download_id").agg(F.count(F.lit(1)).alias("_n"))
+    file_order = Window.orderBy(F.col("archive").asc_nulls_first(), "download_id")
+    offsets = per_file.select("download_id", F.coalesce(
+        F.sum("_n").over(file_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("download_id").orderBy("row_no")))
+    ranked = numbered.join(bounded_broadcast(offsets), "download_id")
     return ranked.select(
-        (F.lit(first_id) + F.col("_rank") - 1).cast("bigint").alias("antenne_id"),
+        (F.lit(first_id) + F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias("antenne_id"),
         "support_id", "numero_station", "exploitant", "type_antenne", "numero_antenne", "dimension", "directivite",
         "azimut", "hauteur_sol", "systeme", "debut", "fin", "unite",
         F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no")
