@@ -1,9 +1,11 @@
 """Predicting the operator of pending antenna rows whose band matches no allocation.
 
-Live rows of tracked operators are the labelled examples; band ends, system, unit
-and the antenna's physical description are the features. A random forest (Spark
-ML, trained across the cluster) learns the operator; rows whose antenne_id is a
-multiple of 5 are held out to measure accuracy.
+Live rows of tracked operators are the labelled examples; band ends (with their
+middle and width), system, unit, antenna type and directivity are the features. Rows
+with equal features and label are folded into one weighted example before training,
+so the training set grows with the number of distinct bands and systems, not with
+the number of antenna rows. A random forest (Spark ML) learns the operator; rows
+whose antenne_id is a multiple of 5 are held out to measure accuracy.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from mastline.functions.bands import rounded_end
 from mastline.functions.text import is_pending
 from mastline.operators.common import bounded_broadcast, operator_index, operator_name
+from mastline.session import checkpoint_dir
 
-NUMERIC_FEATURES = ("debut", "fin", "dimension", "azimut", "hauteur_sol")
+NUMERIC_FEATURES = ("debut", "fin")
 TEXT_FEATURES = ("systeme", "unite", "type_antenne", "directivite")
 HOLDOUT_MODULUS = 5
 
@@ -37,6 +40,7 @@ def features(antennes: DataFrame) -> DataFrame:
 
 
 def labelled(antennes: DataFrame, operators: list[str]) -> DataFrame:
+    """Live rows of tracked operators with their features and label (operator index)."""
     rows = antennes.where(~is_pending("exploitant")).withColumn("label", operator_index("exploitant", operators))
     return features(rows.where(F.col("label").isNotNull())).join(
         rows.select("antenne_id", F.col("label").cast("double")), "antenne_id")
@@ -57,20 +61,33 @@ def pipeline(seed: int = 7) -> Pipeline:
                                 outputCol="features")
     # Allocated bands sit side by side (927-937, 937-947, ...): fine bins let a split
     # fall exactly between neighbours.
-    forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=20, maxDepth=14,
-                                    maxBins=1024, seed=seed)
+    forest = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=20,
+                                    maxDepth=14, maxBins=1024, seed=seed)
     return Pipeline(stages=[*indexers, assembler, forest])
 
 
+FEATURE_COLUMNS = [*(f"f_{c}" for c in NUMERIC_FEATURES), "f_middle", "f_width", *(f"t_{c}" for c in TEXT_FEATURES)]
+
+
+def weighted(examples: DataFrame) -> DataFrame:
+    """Equal examples folded into one row weighted by their number, per side of the split."""
+    held = ((F.col("antenne_id") % HOLDOUT_MODULUS) == 0).alias("held")
+    return examples.groupBy(held, "label", *FEATURE_COLUMNS).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def train(examples: DataFrame) -> tuple[PipelineModel, float, int, int]:
-    """Fit on rows whose antenne_id is not a multiple of 5; accuracy on the others."""
-    held = (F.col("antenne_id") % HOLDOUT_MODULUS) == 0
-    training, holdout = examples.where(~held), examples.where(held)
+    """Fit on rows whose antenne_id is not a multiple of 5; accuracy on the others.
+    Returns the model, the accuracy and the numbers of training and held-out rows."""
+    checkpoint_dir(examples.sparkSession)
+    folded = weighted(examples).checkpoint(eager=True)
+    training, holdout = folded.where(~F.col("held")), folded.where(F.col("held"))
     model = pipeline().fit(training)
     scored = model.transform(holdout)
-    accuracy = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
+    accuracy = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", weightCol="weight",
                                                  metricName="accuracy").evaluate(scored)
-    return model, float(accuracy), training.count(), holdout.count()
+    sizes = folded.groupBy("held").agg(F.sum("weight").alias("n")).collect()
+    n = {r.held: int(r.n) for r in sizes}
+    return model, float(accuracy), n.get(False, 0), n.get(True, 0)
 
 
 def predict(model: PipelineModel, targets: DataFrame, operators: list[str]) -> DataFrame:
