@@ -83,3 +83,33 @@ def test_insert_ignore_is_idempotent(spark):
     twice = jobs.insert_ignore(once.drop("origin"), p["supports"])
     assert once.count() == 3
     assert twice.where("origin = 'batch'").count() == 0
+
+
+def test_replace_department_keeps_untouched_neighbours(spark, scratch):
+    import os
+
+    from mastline.sources.tables import SCHEMAS, column_names
+
+    def frame(name, rows):
+        cols = column_names(name)
+        return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], SCHEMAS[name])
+
+    # Production masts and a delivery for department 78 made up for the test; the
+    # delivery also carries mast 2 of department 92.
+    supports = frame("supports", [dict(support_id=1, code_postal="78000", archive="OLD.zip", row_no=2),
+                                  dict(support_id=2, code_postal="92000", archive="OLD.zip", row_no=3),
+                                  dict(support_id=3, code_postal="92100", archive="OLD.zip", row_no=4)])
+    antennes = frame("antennes", [dict(antenne_id=i, support_id=s, exploitant="X", activee=1, archive="OLD.zip", row_no=i)
+                                  for i, s in enumerate([1, 1, 2, 3, 3, 3], start=1)])
+    ledger = frame("departements", [dict(dp_id=79, dp_numero="78", dp_nom="Yvelines", importer=1, dp_nbr_supports=0,
+                                         dp_nbr_antennes=0, pays_id=1)])
+    masts = ['1;2;48;x;1;;;78000;V;M;1;', '4;2;48;x;1;;;78100;V;M;1;', '5;2;48;x;1;;;78200;V;M;1;',
+             '2;2;48;x;1;;;92000;V;M;1;']
+    antennas = ['1;1;X;P;1;1;D;1;1;GSM;1;2;MHz', '4;1;X;P;1;1;D;1;1;GSM;1;2;MHz', '2;1;X;P;1;1;D;1;1;GSM;1;2;MHz']
+    downloads = downloads_frame(spark, [(1, "EXPORT_78.zip", delivery(masts, antennas))])
+    for name, df in [("supports", supports), ("antennes", antennes), ("departements", ledger), ("downloads", downloads)]:
+        df.write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    first = {r.support_id: (r.departement, r.n_antennes) for r in jobs.replace_department(spark, scratch).collect()}
+    assert first == {1: ("78", 1), 2: ("92", 1), 3: ("92", 3), 4: ("78", 1), 5: ("78", 0)}
+    again = {r.support_id: (r.departement, r.n_antennes) for r in jobs.replace_department(spark, scratch).collect()}
+    assert again == first
