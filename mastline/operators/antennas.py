@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions.bands import rounded_end
 from mastline.functions.text import is_pending, name_key
-from mastline.operators.common import bounded_broadcast, operator_index, operator_name
+from mastline.operators.common import MAX_BROADCAST_ROWS, bounded_broadcast, fits_broadcast, operator_index, operator_name
 
 AMBIGUOUS_BAND = "several allocations hold the band of a pending antenna; operator recovery is ambiguous"
 
@@ -24,16 +24,28 @@ def band_holders(frequences: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_band_rows"), F.min("exploitant").alias("_band_holder")))
 
 
-def with_recovered_operator(antennes: DataFrame, frequences: DataFrame, out: str = "recovered") -> DataFrame:
+def with_recovered_operator(antennes: DataFrame, frequences: DataFrame, out: str = "recovered",
+                            max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Adds ``pending`` and ``out``: for pending rows, the allocation holder of the
     band whose ends equal the row's rounded ends (NULL when none or an end is NULL);
     the job fails when several allocation rows hold a band a pending row uses.
-    Non-pending rows get NULL. The band table is tiny and broadcast after a size check."""
+    Non-pending rows get NULL.
+
+    The band table is small and is broadcast after a size check, so the antenna rows
+    never move. Past the bound, only pending rows join by shuffle: live rows have no
+    band key, and shuffling them on a NULL key would put all of them in one task."""
     pending = is_pending("exploitant")
     keyed = (antennes.withColumn("pending", pending)
              .withColumn("_band_debut", F.when(pending, rounded_end("debut")))
              .withColumn("_band_fin", F.when(pending, rounded_end("fin"))))
-    joined = keyed.join(bounded_broadcast(band_holders(frequences)), ["_band_debut", "_band_fin"], "left")
+    holders = band_holders(frequences)
+    keys = ["_band_debut", "_band_fin"]
+    if fits_broadcast(holders, max_broadcast_rows):
+        joined = keyed.join(F.broadcast(holders), keys, "left")
+    else:
+        live = keyed.where(~F.col("pending")).withColumns(
+            {"_band_rows": F.lit(None).cast("bigint"), "_band_holder": F.lit(None).cast("string")})
+        joined = live.unionByName(keyed.where(F.col("pending")).join(holders, keys, "left"))
     recovered = (F.when(F.col("_band_rows") > 1, F.raise_error(F.lit(AMBIGUOUS_BAND)).cast("string"))
                  .otherwise(F.col("_band_holder")))
     return joined.withColumn(out, recovered).drop("_band_debut", "_band_fin", "_band_rows", "_band_holder")

@@ -16,11 +16,15 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_TRACKED_OPERATORS = 1_000
 
 
+def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when a lookup has at most ``max_rows`` rows (reads at most one row more)."""
+    return lookup.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast a lookup only after checking it has at most ``max_rows`` rows;
     otherwise return it as is, so the join shuffles."""
-    n = lookup.limit(max_rows + 1).count()
-    return F.broadcast(lookup) if n <= max_rows else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
 
 
 def tracked_operators(exploitants: DataFrame, max_rows: int = MAX_TRACKED_OPERATORS) -> list[str]:

@@ -64,3 +64,24 @@ def test_half_rounds_away_from_zero(spark):
     rows = rows.select("antenne_id", "exploitant", F.col("debut").cast("decimal(12,4)").alias("debut"),
                        F.col("fin").cast("decimal(12,4)").alias("fin"), "activee")
     assert [r.exploitant for r in infer_operator_by_band(rows, bands).collect()] == ["A"]
+
+
+def test_band_recovery_by_shuffle_matches_broadcast(spark, sf01):
+    from mastline.operators.antennas import with_recovered_operator
+    from mastline.sources.tables import read_tables
+    t = read_tables(spark, sf01, "antennes", "frequences")
+    rows = t["antennes"].select("antenne_id", "exploitant", "debut", "fin")
+    broadcast = with_recovered_operator(rows, t["frequences"])
+    shuffled = with_recovered_operator(rows, t["frequences"], max_broadcast_rows=0)
+    assert "Union" in shuffled._jdf.queryExecution().optimizedPlan().toString()
+    assert shuffled.count() == rows.count()
+    assert broadcast.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(broadcast).count() == 0
+
+
+def test_ambiguous_band_fails_on_the_shuffled_path(spark):
+    from mastline.operators.antennas import with_recovered_operator
+    bands = spark.createDataFrame([("X", 100, 110), ("Y", 100, 110)], "exploitant string, debut int, fin int")
+    rows = spark.createDataFrame([("Antenne autoris", 100.0, 110.0), ("ALTAIR MOBILE", None, None)],
+                                 "exploitant string, debut double, fin double")
+    with pytest.raises(Exception, match="ambiguous"):
+        with_recovered_operator(rows, bands, max_broadcast_rows=0).collect()
