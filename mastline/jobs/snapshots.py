@@ -30,9 +30,6 @@ def export_snapshot(spark: SparkSession, folder: str, version: str | None = None
     return snapshots.export_snapshot(tables, root, version or snapshot_version(), list(names))
 
 
-
-
-
 def restore_snapshot(spark: SparkSession, folder: str, version: str | None = None) -> DataFrame:
     """Write a snapshot of the staging tables, then restore it into a fresh target root."""
     tables = read_tables(spark, folder, *SNAPSHOT_TABLES)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import mail
 from mastline.functions.departments import postal_prefix
-from mastline.operators.common import bounded_broadcast
+from mastline.operators.common import distributed_rank
 from mastline.session import checkpoint_dir
 from mastline.sources import archives as arc
 
@@ -69,18 +69,13 @@ def new_antenna_rows(batch: DataFrame, first_id: int, loaded_at: dt.datetime) ->
     """Accepted antenna records as staged rows: fresh dense ids from ``first_id`` in
     (archive, download, record) order, the load time and activee = 1.
 
-    Records are numbered inside their own file (a file is one delivery, bounded by the
-    provider's export size); each file is shifted by the records of the files before
-    it, computed over one row per file."""
+    Ids come from a range-partitioned running count over that order, so a delivery
+    holding a large share of all records is numbered by many tasks, not sorted in one."""
     rows = batch.where(F.col("accepted"))
-    per_file = rows.groupBy("archive", "download_id").agg(F.count(F.lit(1)).alias("_n"))
-    file_order = Window.orderBy(F.col("archive").asc_nulls_first(), "download_id")
-    offsets = per_file.select("download_id", F.coalesce(
-        F.sum("_n").over(file_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy("download_id").orderBy("row_no")))
-    ranked = numbered.join(bounded_broadcast(offsets), "download_id")
+    order = [F.col("archive").asc_nulls_first(), F.col("download_id"), F.col("row_no")]
+    ranked = distributed_rank(rows, order, "_rn")
     return ranked.select(
-        (F.lit(first_id) + F.col("_offset") + F.col("_rn") - 1).cast("bigint").alias("antenne_id"),
+        (F.lit(first_id) + F.col("_rn") - 1).cast("bigint").alias("antenne_id"),
         "support_id", "numero_station", "exploitant", "type_antenne", "numero_antenne", "dimension", "directivite",
         "azimut", "hauteur_sol", "systeme", "debut", "fin", "unite",
         F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no")
