@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import mail
 from mastline.functions.departments import postal_prefix
-from mastline.operators.common import distributed_rank
+from mastline.operators.common import blocked_row_number
 from mastline.session import checkpoint_dir
 from mastline.sources import archives as arc
 
@@ -69,11 +69,10 @@ def new_antenna_rows(batch: DataFrame, first_id: int, loaded_at: dt.datetime) ->
     """Accepted antenna records as staged rows: fresh dense ids from ``first_id`` in
     (archive, download, record) order, the load time and activee = 1.
 
-    Ids come from a range-partitioned running count over that order, so a delivery
-    holding a large share of all records is numbered by many tasks, not sorted in one."""
+    Records are numbered in blocks of consecutive record numbers, so a delivery holding
+    a large share of all records is numbered by many tasks, not sorted in one."""
     rows = batch.where(F.col("accepted"))
-    order = [F.col("archive").asc_nulls_first(), F.col("download_id"), F.col("row_no")]
-    ranked = distributed_rank(rows, order, "_rn")
+    ranked = blocked_row_number(rows, ["archive", "download_id"], "row_no", "_rn")
     return ranked.select(
         (F.lit(first_id) + F.col("_rn") - 1).cast("bigint").alias("antenne_id"),
         "support_id", "numero_station", "exploitant", "type_antenne", "numero_antenne", "dimension", "directivite",

@@ -1,0 +1,21 @@
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from mastline.operators.common import blocked_row_number
+
+
+def test_blocked_numbering_matches_a_global_row_number(spark):
+    # One hot group holding most rows, a NULL group, repeated positions and gaps.
+    rows = ([("hot", 1, p) for p in range(1, 200, 2)] + [("hot", 1, 7), ("hot", 1, 7)]
+            + [(None, 2, p) for p in (5, 1, 9)] + [("a", 3, p) for p in (4, 2)] + [("a", 0, 1)])
+    df = spark.createDataFrame(rows, "archive string, download_id bigint, row_no bigint")
+    got = blocked_row_number(df, ["archive", "download_id"], "row_no", "n", block_rows=4)
+    assert sorted(r.n for r in got.collect()) == list(range(1, len(rows) + 1))
+    brute = df.withColumn("n", F.row_number().over(
+        Window.orderBy(F.col("archive").asc_nulls_first(), "download_id", "row_no")))
+    # Repeated positions may swap numbers; each (group, position) gets the same set.
+    key = ["archive", "download_id", "row_no"]
+    mine = got.groupBy(key).agg(F.sort_array(F.collect_list("n")).alias("ns"))
+    want = brute.groupBy(key).agg(F.sort_array(F.collect_list("n")).alias("ns"))
+    assert mine.exceptAll(want).count() == 0 and want.exceptAll(mine).count() == 0
+    assert got.columns == df.columns + ["n"]
