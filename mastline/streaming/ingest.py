@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.operators import ingest
-from mastline.operators.common import bounded_broadcast, distributed_rank
+from mastline.operators.common import blocked_row_number, bounded_broadcast
 from mastline.sources import archives as arc
 from mastline.sources import store
 from mastline.streaming.io import BATCH_COLUMN, run_to_end, stream_table
@@ -48,7 +48,7 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     staged_masts = masts.where("accepted").join(labels.select("download_id", "departement"), "download_id", "left")
     store.write_table(staged_masts.select(*SUPPORT_OUTPUT, "departement", "archive", "row_no"),
                       _batch_path(root, "supports", batch_id))
-    ranked = distributed_rank(antennas.where("accepted"), ["download_id", "row_no"], "_rank")
+    ranked = blocked_row_number(antennas.where("accepted"), ["download_id"], "row_no", "_rank")
     store.write_table(ranked.select(
         ((F.lit(batch_id) + 1) * F.lit(1 << 32) + F.col("_rank")).cast("bigint").alias("antenne_id"), *ANTENNA_OUTPUT,
         F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no"),
