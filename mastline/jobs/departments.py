@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.functions import departments as dep
-from mastline.functions.text import is_pending
+from mastline.functions.text import is_pending, sql_is_pending, sql_name_key
 from mastline.jobs.sqlparts import FILLED, FINAL, MASTS, MASTS_FINAL, ROWS
 from mastline.operators import departments as ops
 from mastline.operators import matrix as mx
@@ -225,6 +225,32 @@ SELECT m.dep AS departement, c.op AS exploitant, count(*) FILTER (WHERE c.live >
 FROM masts_final m JOIN c ON m.support_id = c.support_id GROUP BY 1, 2"""
 
 
+def shared_masts_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Site sharing: masts per department by the number of tracked operators with a
+    live antenna row on them. Masts with none count under 0; pending rows are left
+    out, as their operator is not on air yet."""
+    from mastline.operators.antennas import with_operator
+    t = read_tables(spark, folder, "supports", "antennes", "exploitants")
+    operators = tracked_operators(t["exploitants"])
+    rows = with_operator(t["antennes"].select("support_id", "exploitant", "debut", "fin"), None, operators)
+    per_mast = (rows.where(~F.col("pending") & F.col("op").isNotNull())
+                .groupBy("support_id").agg(F.count_distinct("op").alias("n_operators")))
+    masts = ops.masts_with_department(t["supports"]).select("support_id", "departement")
+    shared = masts.join(per_mast, "support_id", "left").select(
+        "departement", F.coalesce("n_operators", F.lit(0)).cast("bigint").alias("n_operators"))
+    return shared.groupBy("departement", "n_operators").agg(F.count(F.lit(1)).alias("n_masts"))
+
+
+SHARED_MASTS_BY_DEPARTMENT_SQL = f"""WITH {MASTS_FINAL},
+live AS (
+  SELECT a.support_id, count(DISTINCT {sql_name_key('e.exploitant')}) AS k
+  FROM antennes a JOIN exploitants e ON {sql_name_key('a.exploitant')} = {sql_name_key('e.exploitant')}
+  WHERE NOT {sql_is_pending('a.exploitant')} GROUP BY 1
+)
+SELECT m.dep AS departement, CAST(coalesce(l.k, 0) AS BIGINT) AS n_operators, count(*) AS n_masts
+FROM masts_final m LEFT JOIN live l ON m.support_id = l.support_id GROUP BY 1, 2"""
+
+
 def pending_by_operator_department(spark: SparkSession, folder: str) -> DataFrame:
     """Pending antenna rows per department and recovered operator, unknown operators included."""
     from mastline.operators.antennas import with_recovered_operator
