@@ -19,8 +19,8 @@ def version_root(root: str, version: str) -> str:
 
 def export_snapshot(tables: dict[str, DataFrame], root: str, version: str,
                     names: list[str] | None = None) -> DataFrame:
-    """Write the chosen tables under root/version and return the manifest. Writing the
-    same version again replaces it."""
+    """Write the chosen tables under root/version and return the manifest. A version
+    that already exists is never replaced: the write fails instead."""
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name in names or list(tables):
@@ -50,9 +50,10 @@ def checksum(df: DataFrame) -> DataFrame:
 
 
 def restore_snapshot(spark: SparkSession, root: str, version: str, target_root: str) -> DataFrame:
-    """Overwrite each target table with the snapshot's copy and report, per table, its
-    row count and whether it holds exactly the snapshot's rows with the same schema.
-    A version without a manifest fails before any target is touched."""
+    """Write each snapshot table under ``target_root`` and report, per table, its row
+    count and whether it holds exactly the snapshot's rows with the same schema. The
+    target tables must not exist yet (restoring into a new root clones the database);
+    a version without a manifest fails before anything is written."""
     manifest = read_manifest(spark, root, version).collect()
     rows = []
     for entry in manifest:

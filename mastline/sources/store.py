@@ -1,7 +1,9 @@
 """Writing and reading the engine's own tables: compressed Parquet folders.
 
-Every write goes to a new folder or replaces a folder the job owns; inputs are
-never overwritten in place. Reading back a written table also cuts the lineage, so
+Every write goes to a new folder and fails if the folder already exists, so no job
+replaces data it did not make. The one exception is a stream's per-batch folder,
+which a replayed batch (one whose earlier attempt never committed) writes again with
+``mode=REPLAY``. Reading back a written table also cuts the lineage, so
 a lost executor recomputes from the written files, not from the raw inputs.
 """
 
@@ -12,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 CODEC = "zstd"
+# Write mode of a stream batch that replaces the output of its own uncommitted attempt.
+REPLAY = "overwrite"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> str:
     writer = df.write.mode(mode).option("compression", CODEC)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -29,9 +33,9 @@ def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def persist(df: DataFrame, path: str) -> DataFrame:
+def persist(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` and return the written copy (same rows, lineage cut)."""
-    write_table(df, path)
+    write_table(df, path, mode)
     return read_written(df.sparkSession, path, df.schema)
 
 

@@ -36,7 +36,7 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     files = ingest.deliveries(batch)
     records = store.persist(arc.read_export_archives(files.where(F.col("status") == "ok")),
-                            _batch_path(root, "_records", batch_id))
+                            _batch_path(root, "_records", batch_id), mode=store.REPLAY)
     readable = records.where("ok").select("download_id").distinct().withColumn("_readable", F.lit(True))
     names = files.select("download_id", "archive")
     masts = arc.typed_records(records, arc.SUPPORTS_MEMBER).join(names, "download_id")
@@ -47,16 +47,16 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
 
     staged_masts = masts.where("accepted").join(labels.select("download_id", "departement"), "download_id", "left")
     store.write_table(staged_masts.select(*SUPPORT_OUTPUT, "departement", "archive", "row_no"),
-                      _batch_path(root, "supports", batch_id))
+                      _batch_path(root, "supports", batch_id), mode=store.REPLAY)
     ranked = blocked_row_number(antennas.where("accepted"), ["download_id"], "row_no", "_rank")
     store.write_table(ranked.select(
         ((F.lit(batch_id) + 1) * F.lit(1 << 32) + F.col("_rank")).cast("bigint").alias("antenne_id"), *ANTENNA_OUTPUT,
         F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no"),
-        _batch_path(root, "antennes", batch_id))
+        _batch_path(root, "antennes", batch_id), mode=store.REPLAY)
     rejects = (masts.where(~F.col("accepted")).select("download_id", F.lit(arc.SUPPORTS_MEMBER).alias("member"), "row_no")
                .unionByName(antennas.where(~F.col("accepted"))
                             .select("download_id", F.lit(arc.ANTENNAS_MEMBER).alias("member"), "row_no")))
-    store.write_table(rejects, _batch_path(root, "rejects", batch_id))
+    store.write_table(rejects, _batch_path(root, "rejects", batch_id), mode=store.REPLAY)
 
     counts = (masts.select("download_id", "accepted", F.lit(1).alias("_m"))
               .unionByName(antennas.select("download_id", "accepted", F.lit(0).alias("_m")))
@@ -71,10 +71,10 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
                        F.when(ok, F.col("departement")).alias("departement"), F.when(ok, F.col("dp_id")).alias("dp_id"),
                        *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(c)
                          for c in ("n_supports", "n_antennes", "n_rejects")]))
-    results = store.persist(results, _batch_path(root, "results", batch_id))
+    results = store.persist(results, _batch_path(root, "results", batch_id), mode=store.REPLAY)
     stamps = results.where(F.col("dp_id").isNotNull()).select(
         "dp_id", F.lit(loaded_at).cast("timestamp_ntz").alias("dp_date_import"))
-    store.write_table(stamps, _batch_path(root, "stamps", batch_id))
+    store.write_table(stamps, _batch_path(root, "stamps", batch_id), mode=store.REPLAY)
     spark.catalog.clearCache()
 
 
