@@ -66,10 +66,10 @@ def attachment_filename(headers: Column | str = "headers") -> Column:
     dispositions = F.filter(
         lines, lambda h: F.lower(F.trim(F.substring_index(h, ":", 1))) == "content-disposition")
     last = F.try_element_at(dispositions, F.lit(-1))
-    value = F.substring(last, F.instr(last, ":") + 1, F.lit(1 << 20))
+    value = F.substr(last, F.instr(last, ":") + 1)
     parts = F.filter(F.split(value, ";"), lambda p: F.instr(p, "=") > 0)
     named = F.filter(parts, lambda p: F.lower(F.trim(F.substring_index(p, "=", 1))) == "filename")
     raw = F.try_element_at(named, F.lit(1))
-    name = F.trim(F.substring(raw, F.instr(raw, "=") + 1, F.lit(1 << 20)))
+    name = F.trim(F.substr(raw, F.instr(raw, "=") + 1))
     name = F.translate(name, "'\"", "")
     return F.when(F.size(dispositions) > 0, F.substring_index(name, "/", -1))

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 def success_flag(body: Column | str = "body") -> Column:
     """True for success, false for refusal, NULL for anything malformed."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, "success boolean").getField("success")
+    # Read as the only element of an array, so that text after the object is an error too; as a
+    # variant, so that a string isn't taken for a boolean.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<struct<success variant>>", {"allowSingleQuotes": "false"})
+    value = F.try_element_at(parsed, F.lit(1)).getField("success")
+    is_flag = (F.size(parsed) == 1) & (F.schema_of_variant(value) == "BOOLEAN")
+    return F.when(is_flag, F.try_variant_get(value, "$", "boolean"))
 
 
 def is_success(body: Column | str = "body") -> Column:

@@ -138,9 +138,13 @@ SELECT archive, p AS departement, n, CAST(n_rows AS BIGINT) AS n_rows FROM r WHE
 
 
 def check_single_department(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each delivery holds a single postal prefix, and that prefix."""
+    """Whether each delivery holds a single postal prefix, and that prefix. Only the masts of
+    deliveries that do are written on, as table ``supports``; the others are rejected."""
     s = read_tables(spark, folder, "supports")["supports"]
-    return ops.check_single_department(s, "archive")
+    checked = ops.check_single_department(s, "archive")
+    accepted = s.join(checked.where("ok").select("archive"), "archive", "left_semi")
+    store.write_table(accepted.select(*s.columns), store.join(work_root(spark, "check_single_department"), "supports"))
+    return checked
 
 
 CHECK_SINGLE_DEPARTMENT_SQL = """SELECT archive, count(DISTINCT substr(code_postal, 1, 2)) AS n_prefixes,

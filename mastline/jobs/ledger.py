@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.functions.replies import outcome
+from mastline.functions.times import parse_stamp
 from mastline.operators import ledger as ops
 from mastline.session import work_root
 from mastline.sources import store
@@ -67,10 +68,13 @@ def collect_import_trace(spark: SparkSession, folder: str) -> DataFrame:
     and written onto the ledger rows."""
     t = read_tables(spark, folder, "departements", "import_trace")
     collected = ops.collect_import_trace(t["departements"], t["import_trace"])
-    text_cols = {"dp_erreurs", "dp_nom_fichier_zip"}
+
+    def value(c: str):
+        traced = parse_stamp(F.col(f"c.{c}")) if c.startswith("dp_date_") else F.col(f"c.{c}")
+        return F.coalesce(traced, F.col(f"d.{c}")).alias(c) if c in ops.TRACED_ATTRIBUTES else F.col(f"d.{c}")
+
     merged = t["departements"].alias("d").join(collected.alias("c"), "dp_id", "left").select(
-        "dp_id", *[F.coalesce(F.col(f"c.{c}"), F.col(f"d.{c}")).alias(c) if c in text_cols else F.col(f"d.{c}")
-                   for c in t["departements"].columns if c != "dp_id"])
+        "dp_id", *[value(c) for c in t["departements"].columns if c != "dp_id"])
     store.write_table(merged, store.join(work_root(spark, "collect_import_trace"), "departements"))
     return collected
 
@@ -100,10 +104,11 @@ def append_export_log(spark: SparkSession, log_path: str, rows: DataFrame) -> Da
     return store.read_written(spark, log_path, EXPORT_LOG_SCHEMA)
 
 
-def log_export_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """An export-log row for every successful export-request reply."""
+def log_export_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """An export-log row for every successful export-request reply. With the ``root`` of an
+    earlier run, its log is continued and replies it already holds are not logged again."""
     t = read_tables(spark, folder, "replies")
-    log_path = store.join(work_root(spark, "log_export_requests"), "export")
+    log_path = store.join(root or work_root(spark, "log_export_requests"), "export")
     return append_export_log(spark, log_path, ops.export_log_rows(t["replies"]))
 
 

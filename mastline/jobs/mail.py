@@ -103,13 +103,15 @@ def attachment_filenames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_outcome(spark: SparkSession, folder: str, order: DataFrame, job: str) -> None:
-    """Stage the ok files of processed notices, trace the outcomes, drop processed notices."""
+    """Stage the ok files of processed notices, trace the outcomes and delete every notice of
+    ``order``, processed or discarded."""
     t = read_tables(spark, folder, "supports", "antennes", "downloads", "departements", "import_trace", "notices")
     loaded_at = TICK_LOADED_AT
     root = work_root(spark, job)
     ok = order.where(F.col("status") == "ok")
-    mailbox.stage_files(t["supports"], t["antennes"], t["downloads"], ok, root, loaded_at)
-    labels = ingest.delivery_labels(ingest.parsed(t["downloads"].join(ok, "download_id", "left_semi"))["supports"])
+    files = ingest.parsed(t["downloads"].join(ok, "download_id", "left_semi"))
+    mailbox.stage_files(t["supports"], t["antennes"], files, ok, root, loaded_at)
+    labels = ingest.delivery_labels(files["supports"])
     processed = order.where(F.col("download_id").isNotNull()).join(labels, "download_id", "left")
     trace = t["import_trace"].unionByName(mailbox.trace_rows(processed, t["departements"], t["import_trace"], loaded_at))
     store.write_table(trace, store.join(root, "import_trace"))
@@ -121,9 +123,10 @@ def mailbox_import_tick(spark: SparkSession, folder: str) -> DataFrame:
     """One import tick: the oldest usable notice, its token, the download it links to
     and that file's status; the file is staged when ok and the notice deleted."""
     t = read_tables(spark, folder, "notices", "downloads")
-    first = mailbox.ticks(t["notices"], t["downloads"]).where((F.col("tick") == 1) & (F.col("action") == "processed"))
-    _staged_outcome(spark, folder, first, "mailbox_import_tick")
-    return first.select("msg_index", "token", "download_id", "status")
+    tick = store.persist(mailbox.ticks(t["notices"], t["downloads"]).where(F.col("tick") == 1),
+                         store.join(work_root(spark, "mailbox_import_tick"), "tick"))
+    _staged_outcome(spark, folder, tick, "mailbox_import_tick")
+    return tick.where(F.col("action") == "processed").select("msg_index", "token", "download_id", "status")
 
 
 def drain_mailbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +135,7 @@ def drain_mailbox(spark: SparkSession, folder: str) -> DataFrame:
     t = read_tables(spark, folder, "notices", "downloads")
     all_ticks = mailbox.ticks(t["notices"], t["downloads"])
     written = store.persist(all_ticks, store.join(work_root(spark, "drain_mailbox"), "ticks"))
-    _staged_outcome(spark, folder, written.where(F.col("action") == "processed"), "drain_mailbox")
+    _staged_outcome(spark, folder, written, "drain_mailbox")
     return written.select("msg_index", "tick", "action", "status")
 
 

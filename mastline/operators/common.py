@@ -97,32 +97,6 @@ def distributed_running_sum(df: DataFrame, order_cols: list, value, out: str, pa
             .drop("_part", "_local", "_offset", "_v"))
 
 
-# Most consecutive positions numbered together by one task in blocked_row_number.
-BLOCK_ROWS = 1 << 16
-
-
-def blocked_row_number(df: DataFrame, group_cols: list[str], position: str, out: str,
-                       block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Row numbers 1, 2, ... in the order of ``group_cols`` (NULLs first) then the
-    integer column ``position``, without a global window and without checkpointing
-    the rows.
-
-    Each group's rows are cut into blocks of ``block_rows`` consecutive positions, so
-    a group holding a large share of all rows is numbered by many tasks. Every block is
-    shifted by the rows of the blocks before it, from a running count over one row per
-    block. The numbers depend only on the data, so a recomputed task gets the same ones."""
-    keys = [*group_cols, "_blk"]
-    keyed = df.withColumn("_blk", F.floor(F.col(position) / F.lit(block_rows)))
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_blk_rows"))
-    ends = distributed_running_sum(counts, keys, "_blk_rows", "_blk_end")
-    offsets = ends.select(*keys, (F.col("_blk_end") - F.col("_blk_rows")).alias("_blk_offset"))
-    numbered = keyed.withColumn("_blk_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(position)))
-    cond = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_o.{c}")) for c in keys]
-    joined = numbered.alias("_r").join(bounded_broadcast(offsets).alias("_o"), cond)
-    return joined.select(*[F.col(f"_r.{c}") for c in df.columns],
-                         (F.col("_o._blk_offset") + F.col("_r._blk_rn")).alias(out))
-
-
 def distributed_rank(df: DataFrame, order_cols: list, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... in the order of ``order_cols`` without a global window."""
     ranked = distributed_running_sum(df, order_cols, F.lit(1), rank_col, partitions)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions import mail
 from mastline.functions.departments import postal_prefix
-from mastline.operators.common import blocked_row_number
-from mastline.session import checkpoint_dir
+from mastline.operators.common import bounded_broadcast, distributed_running_sum
+from mastline.session import work_root
 from mastline.sources import archives as arc
+from mastline.sources import store
+
+# Zipped bytes that one task expands, about.
+TASK_BYTES = 1 << 25
 
 
 def deliveries(downloads: DataFrame) -> DataFrame:
@@ -21,18 +25,19 @@ def deliveries(downloads: DataFrame) -> DataFrame:
                             mail.attachment_filename("headers").alias("archive"))
 
 
-def parsed(downloads: DataFrame) -> dict[str, DataFrame]:
-    """Records of the ok downloads (large enough, readable zip with both members).
+def parsed(downloads: DataFrame, members: tuple[str, ...] = arc.MEMBERS) -> dict[str, DataFrame]:
+    """Records of the ok downloads (large enough, readable zip with both members); only the
+    chosen members are parsed and stored.
 
     Returns ``records`` (raw), ``supports`` and ``antennes`` (typed, accepted and
     rejected), and ``files`` (one row per ok download with its archive name)."""
     spark = downloads.sparkSession
-    checkpoint_dir(spark)
     d = deliveries(downloads).where(F.col("status") == "ok")
-    # Archives are the unit of work: spread them over tasks, expand them once, and
-    # keep the records so the typed views below do not unzip again.
-    spread = d.repartition(spark.sparkContext.defaultParallelism, "download_id")
-    records = arc.read_export_archives(spread).checkpoint(eager=True)
+    # Archives are the unit of work: spread them over tasks by their volume, expand them once,
+    # and write the records so the typed views below neither unzip again nor read all columns.
+    files, volume = d.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    tasks = max(1, min(files, max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)))
+    records = store.persist(arc.read_export_archives(d.repartition(tasks, "download_id"), members), work_root(spark, "records"))
     readable = records.where(F.col("ok")).select("download_id").distinct()
     files = d.select("download_id", "archive", "url").join(readable, "download_id", "left_semi")
     names = files.select("download_id", "archive")
@@ -54,10 +59,10 @@ def first_per_mast(masts: DataFrame, columns: list[str]) -> DataFrame:
         "support_id", *[F.col(f"w.{c}").alias(c) for c in ("archive", "row_no", *wanted)])
 
 
-def delivery_labels(masts: DataFrame) -> DataFrame:
-    """Per download: most frequent postal prefix of accepted mast records (ties to the
-    lowest), and the number of distinct prefixes."""
-    rows = masts.where(F.col("accepted")).withColumn("_p", postal_prefix())
+def delivery_labels(masts: DataFrame, code: Column | None = None) -> DataFrame:
+    """Per download: most frequent department code (by default the postal prefix) of accepted
+    mast records (ties to the lowest), and the number of distinct codes."""
+    rows = masts.where(F.col("accepted")).withColumn("_p", postal_prefix() if code is None else code)
     counts = rows.where(F.col("_p").isNotNull()).groupBy("download_id", "_p").agg(F.count(F.lit(1)).alias("_n"))
     order = Window.partitionBy("download_id").orderBy(F.col("_n").desc(), F.col("_p"))
     ranked = counts.withColumn("_r", F.row_number().over(order)).withColumn(
@@ -66,15 +71,17 @@ def delivery_labels(masts: DataFrame) -> DataFrame:
 
 
 def new_antenna_rows(batch: DataFrame, first_id: int, loaded_at: dt.datetime) -> DataFrame:
-    """Accepted antenna records as staged rows: fresh dense ids from ``first_id`` in
-    (archive, download, record) order, the load time and activee = 1.
+    """Accepted antenna records as staged rows: fresh ids from ``first_id`` on in (archive,
+    download, record) order, the load time and activee = 1.
 
-    Records are numbered in blocks of consecutive record numbers, so a delivery holding
-    a large share of all records is numbered by many tasks, not sorted in one."""
+    A record's id is its number in the file plus the largest numbers of all files before, so
+    only one row per file is ever sorted and no record moves. Rejected records leave gaps."""
     rows = batch.where(F.col("accepted"))
-    ranked = blocked_row_number(rows, ["archive", "download_id"], "row_no", "_rn")
-    return ranked.select(
-        (F.lit(first_id) + F.col("_rn") - 1).cast("bigint").alias("antenne_id"),
+    tops = rows.groupBy("archive", "download_id").agg(F.max("row_no").alias("_top"))
+    offsets = distributed_running_sum(tops, ["archive", "download_id"], "_top", "_end").select(
+        "download_id", (F.col("_end") - F.col("_top")).alias("_offset"))
+    return rows.join(bounded_broadcast(offsets), "download_id").select(
+        (F.lit(first_id) + F.col("_offset") + F.col("row_no") - 1).cast("bigint").alias("antenne_id"),
         "support_id", "numero_station", "exploitant", "type_antenne", "numero_antenne", "dimension", "directivite",
         "azimut", "hauteur_sol", "systeme", "debut", "fin", "unite",
         F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no")

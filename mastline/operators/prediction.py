@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +25,27 @@ from mastline.session import checkpoint_dir
 NUMERIC_FEATURES = ("debut", "fin")
 TEXT_FEATURES = ("systeme", "unite", "type_antenne", "directivite")
 HOLDOUT_MODULUS = 5
+HASHES = 1 << 20
 
 
-def features(antennes: DataFrame) -> DataFrame:
+def features(antennes: DataFrame, *kept: str) -> DataFrame:
     """Feature columns: numbers as doubles (-1 when missing), band middle and width,
-    texts as given ('' when missing)."""
+    and each text as a hashed number, so that texts may take any number of values and none
+    is gathered on the driver; ``kept`` names further columns to keep."""
     debut, fin = F.col("debut").cast("double"), F.col("fin").cast("double")
     return antennes.select(
-        "antenne_id", "exploitant",
+        "antenne_id", "exploitant", *kept,
         *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"f_{c}") for c in NUMERIC_FEATURES],
         F.coalesce((debut + fin) / 2, debut, fin, F.lit(-1.0)).alias("f_middle"),
         F.coalesce(fin - debut, F.lit(-1.0)).alias("f_width"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(f"t_{c}") for c in TEXT_FEATURES])
+        *[F.pmod(F.xxhash64(c), F.lit(HASHES)).cast("double").alias(f"t_{c}") for c in TEXT_FEATURES])
 
 
 def labelled(antennes: DataFrame, operators: list[str]) -> DataFrame:
     """Live rows of tracked operators with their features and label (operator index)."""
-    rows = antennes.where(~is_pending("exploitant")).withColumn("label", operator_index("exploitant", operators))
-    return features(rows.where(F.col("label").isNotNull())).join(
-        rows.select("antenne_id", F.col("label").cast("double")), "antenne_id")
+    rows = antennes.where(~is_pending("exploitant")).withColumn(
+        "label", operator_index("exploitant", operators).cast("double"))
+    return features(rows.where(F.col("label").isNotNull()), "label")
 
 
 def unmatched_pending(antennes: DataFrame, frequences: DataFrame) -> DataFrame:
@@ -55,15 +57,13 @@ def unmatched_pending(antennes: DataFrame, frequences: DataFrame) -> DataFrame:
 
 
 def pipeline(seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"t_{c}", outputCol=f"i_{c}", handleInvalid="keep") for c in TEXT_FEATURES]
     numeric = [f"f_{c}" for c in NUMERIC_FEATURES] + ["f_middle", "f_width"]
-    assembler = VectorAssembler(inputCols=numeric + [f"i_{c}" for c in TEXT_FEATURES],
-                                outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numeric, *(f"t_{c}" for c in TEXT_FEATURES)], outputCol="features")
     # Allocated bands sit side by side (927-937, 937-947, ...): fine bins let a split
     # fall exactly between neighbours.
     forest = RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=20,
                                     maxDepth=14, maxBins=1024, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, forest])
+    return Pipeline(stages=[assembler, forest])
 
 
 FEATURE_COLUMNS = [*(f"f_{c}" for c in NUMERIC_FEATURES), "f_middle", "f_width", *(f"t_{c}" for c in TEXT_FEATURES)]

@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline.functions.departments import final_department
 from mastline.jobs.ingest import label_ledger
 from mastline.jobs.ledger import append_export_log
+from mastline.jobs.quality import missing_imports_verdict, requested_not_imported
 from mastline.operators import ingest
 from mastline.operators import ledger as ledger_ops
 from mastline.plans import mailbox
@@ -40,10 +42,11 @@ def run_cycle(spark: SparkSession, tables: dict[str, DataFrame], root: str, now:
 
     ticks = store.persist(mailbox.ticks(tables["notices"], tables["downloads"]), store.join(root, "ticks"))
     ok = ticks.where(F.col("status") == "ok")
-    staged = mailbox.stage_files(empty["supports"], empty["antennes"], tables["downloads"], ok,
-                                 store.join(root, "staging"), now)
     files = ingest.parsed(tables["downloads"].join(ok, "download_id", "left_semi"))
-    labels = ingest.delivery_labels(files["supports"]).join(files["files"].select("download_id", "archive"),
+    staged = mailbox.stage_files(empty["supports"], empty["antennes"], files, ok, store.join(root, "staging"), now)
+    # The ledger names Corsican and overseas departments by their final codes.
+    final = final_department(F.lit(None).cast("string"))
+    labels = ingest.delivery_labels(files["supports"], final).join(files["files"].select("download_id", "archive"),
                                                             "download_id")
     ledger = store.persist(label_ledger(ledger, labels, now), store.join(root, "ledger_imported"))
     report += [("ingest", "processed_notices", ticks.where(F.col("action") == "processed").count()),
@@ -52,7 +55,7 @@ def run_cycle(spark: SparkSession, tables: dict[str, DataFrame], root: str, now:
                ("ingest", "antennes", staged["antennes"].count())]
 
     pending = ledger.where(F.col("dp_date_demande_export").isNull()).count()
-    missing = ledger.where(F.col("dp_date_demande_export").isNotNull() & F.col("dp_date_import").isNull()).count()
+    missing = missing_imports_verdict(requested_not_imported(ledger)).first()["n_missing"]
     report += [("check", "pending", pending), ("check", "missing", missing)]
     committed = 0
     if pending == 0 and missing == 0:

@@ -40,12 +40,10 @@ def ticks(notices: DataFrame, downloads: DataFrame) -> DataFrame:
                       F.when(F.col("usable"), F.col("download_id")).alias("download_id"), "token")
 
 
-def stage_files(supports: DataFrame, antennes: DataFrame, downloads: DataFrame, order: DataFrame,
+def stage_files(supports: DataFrame, antennes: DataFrame, p: dict[str, DataFrame], order: DataFrame,
                 root: str, loaded_at: dt.datetime) -> dict[str, DataFrame]:
-    """Stage the processed ok files: new masts insert-ignored in tick order (then
+    """Stage the parsed files of processed notices: new masts insert-ignored in tick order (then
     record number), every accepted antenna record appended with fresh ids."""
-    files = downloads.join(order.select("download_id", "tick"), "download_id", "left_semi")
-    p = ingest.parsed(files)
     ticks_ = order.select("download_id", "tick")
     masts = (p["supports"].where(F.col("accepted") & F.col("support_id").isNotNull()).join(ticks_, "download_id")
              .groupBy("support_id").agg(F.min(F.struct("tick", "row_no", "archive", *SUPPORT_OUTPUT[1:])).alias("w"))
@@ -60,13 +58,13 @@ def stage_files(supports: DataFrame, antennes: DataFrame, downloads: DataFrame,
 
 
 def trace_rows(processed: DataFrame, departements: DataFrame, trace: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """Import-trace rows recording each processed tick's outcome for the department
-    its delivery is labelled with (rows without a department are not traced)."""
+    """Import-trace rows recording each processed tick's outcome for the department its
+    delivery is labelled with, or for department 0 when it has none, as an unusable file."""
     labels = processed.select("download_id", "tick", "status", "departement")
     keyed = labels.join(departements.select("dp_id", F.upper(F.rtrim("dp_numero")).alias("_k")),
-                        F.upper(F.rtrim("departement")) == F.col("_k"))
+                        F.upper(F.rtrim("departement")) == F.col("_k"), "left")
     first_seq = trace.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0] + 1
-    rows = keyed.select("dp_id", "tick", F.explode(F.array(
+    rows = keyed.select(F.coalesce("dp_id", F.lit(0)).alias("dp_id"), "tick", F.explode(F.array(
         F.struct(F.lit("dp_erreurs").alias("attribute"), F.concat(F.lit("statut: "), F.col("status")).alias("value")),
         F.struct(F.lit("dp_date_import").alias("attribute"),
                  F.lit(loaded_at.strftime("%Y-%m-%d %H:%M:%S")).alias("value")))).alias("r"))

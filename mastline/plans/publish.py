@@ -8,6 +8,8 @@ the previous version, which is also the backup.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,11 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str, versio
                                  F.lit(None).cast("bigint").alias("n"), "lo", "hi", F.lit(False).alias("ok"))
         return staging.select("stage", "table_name", "n", "lo", "hi", "ok").unionByName(skipped)
     snapshots.export_snapshot(tables, root, version, list(PUBLISHED_TABLES))
-    copy = {name: spark.read.parquet(store.join(root, version, name)) for name in ("supports", "antennes")}
+    copy = {name: snapshots.read_snapshot(spark, root, version, name) for name in ("supports", "antennes")}
     published = gate_rows(table_counts(copy["supports"], copy["antennes"]), f).withColumn("stage", F.lit("published"))
     report = staging.unionByName(published).select("stage", "table_name", "n", "lo", "hi", "ok")
-    written = store.persist(report, store.join(root, version, "_gate"))
-    if all(r.ok for r in written.collect()):
+    written = store.persist(report, store.join(root, version, "_gate", uuid.uuid4().hex[:12]))
+    if all(r.ok for r in written.collect()) and not store.exists(spark, store.join(root, version, COMMIT_MARKER)):
         store.write_table(spark.createDataFrame([(version,)], "version string"), store.join(root, version, COMMIT_MARKER))
     return written
 
@@ -52,4 +54,4 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     versions = committed_versions(spark, root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(store.join(root, versions[-1], table))
+    return snapshots.read_snapshot(spark, root, versions[-1], table)

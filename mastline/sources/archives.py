@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -51,9 +52,9 @@ def _error(download_id: int, message: str) -> dict:
             "error": message}
 
 
-def archive_records(download_id: int, content: bytes | None) -> Iterator[dict]:
-    """Records of both members after their header, or one error row. Both members are
-    read before any record is yielded, so a bad archive yields no data."""
+def archive_records(download_id: int, content: bytes | None, members: tuple[str, ...] = MEMBERS) -> Iterator[dict]:
+    """Records of the chosen members after their header, or one error row. They are all
+    parsed before any record is yielded, so a bad archive yields no data."""
     try:
         if not content:
             raise zipfile.BadZipFile("empty file")
@@ -63,27 +64,25 @@ def archive_records(download_id: int, content: bytes | None) -> Iterator[dict]:
             if missing:
                 yield _error(download_id, "missing member " + ", ".join(missing))
                 return
-            texts = {m: archive.read(m).decode(ENCODING) for m in MEMBERS}
+            records = {m: list(csv.reader(io.StringIO(archive.read(m).decode(ENCODING), newline=""), delimiter=DELIMITER,
+                                          quotechar=QUOTE)) for m in members}
     except Exception as exc:  # any unreadable archive becomes an error row
         yield _error(download_id, f"{type(exc).__name__}: {exc}")
         return
-    for member in MEMBERS:
-        reader = csv.reader(io.StringIO(texts[member], newline=""), delimiter=DELIMITER, quotechar=QUOTE)
-        for row_no, fields in enumerate(reader, start=1):
-            if row_no == 1:
-                continue
+    for member in members:
+        for row_no, fields in enumerate(records[member][1:], start=2):
             yield {"download_id": download_id, "member": member, "row_no": row_no, "fields": fields,
                    "ok": True, "error": None}
 
 
-def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(1 << 30)
+def _expand(batches: Iterator[pa.RecordBatch], members: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
     pending: list[dict] = []
     for batch in batches:
         ids = batch.column("download_id").to_pylist()
         contents = batch.column("content").to_pylist()
         for download_id, content in zip(ids, contents):
-            for record in archive_records(download_id, content):
+            for record in archive_records(download_id, content, members):
                 pending.append(record)
                 if len(pending) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(pending, schema=_ARROW_SCHEMA)
@@ -92,9 +91,9 @@ def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(pending, schema=_ARROW_SCHEMA)
 
 
-def read_export_archives(downloads: DataFrame) -> DataFrame:
-    """Raw records of every download's two CSV members, or one error row per unusable file."""
-    return downloads.select("download_id", "content").mapInArrow(_expand, RECORD_SCHEMA)
+def read_export_archives(downloads: DataFrame, members: tuple[str, ...] = MEMBERS) -> DataFrame:
+    """Raw records of the chosen CSV members of every download, or one error row per unusable file."""
+    return downloads.select("download_id", "content").mapInArrow(lambda batches: _expand(batches, members), RECORD_SCHEMA)
 
 
 _INTEGER = r"^[+-]?[0-9]+$"

@@ -7,6 +7,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastline.sources.store import exists
+
 # Explicit schemas: readers never infer types, and a missing column fails fast.
 SCHEMAS = {
     "supports": (
@@ -47,9 +49,8 @@ def column_names(name: str) -> list[str]:
 def table_path(folder: str, name: str) -> str:
     """Path of a table inside an input folder: ``name.parquet`` or a ``name`` folder."""
     single = os.path.join(folder, f"{name}.parquet")
-    if folder.startswith(("/", "file:")) and not os.path.exists(single.removeprefix("file:")):
-        return os.path.join(folder, name)
-    return single
+    spark = SparkSession.getActiveSession()
+    return single if spark is None or exists(spark, single) or not exists(spark, os.path.join(folder, name)) else os.path.join(folder, name)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.operators import ingest
-from mastline.operators.common import blocked_row_number, bounded_broadcast
+from mastline.operators.common import bounded_broadcast
 from mastline.sources import archives as arc
 from mastline.sources import store
 from mastline.streaming.io import BATCH_COLUMN, run_to_end, stream_table
 
 SUPPORT_OUTPUT = [name for name, _ in arc.SUPPORT_FIELDS]
-ANTENNA_OUTPUT = [name for name, _ in arc.ANTENNA_FIELDS]
 RESULT_COLUMNS = ["download_id", "status", "archive", "departement", "dp_id", "n_supports", "n_antennes", "n_rejects"]
 
 
@@ -48,11 +47,9 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     staged_masts = masts.where("accepted").join(labels.select("download_id", "departement"), "download_id", "left")
     store.write_table(staged_masts.select(*SUPPORT_OUTPUT, "departement", "archive", "row_no"),
                       _batch_path(root, "supports", batch_id), mode=store.REPLAY)
-    ranked = blocked_row_number(antennas.where("accepted"), ["download_id"], "row_no", "_rank")
-    store.write_table(ranked.select(
-        ((F.lit(batch_id) + 1) * F.lit(1 << 32) + F.col("_rank")).cast("bigint").alias("antenne_id"), *ANTENNA_OUTPUT,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("ajout"), F.lit(1).alias("activee"), "archive", "row_no"),
-        _batch_path(root, "antennes", batch_id), mode=store.REPLAY)
+    # Each batch has 2^40 ids of its own, more than a batch can hold rows.
+    store.write_table(ingest.new_antenna_rows(antennas, (batch_id + 1) << 40, loaded_at),
+                      _batch_path(root, "antennes", batch_id), mode=store.REPLAY)
     rejects = (masts.where(~F.col("accepted")).select("download_id", F.lit(arc.SUPPORTS_MEMBER).alias("member"), "row_no")
                .unionByName(antennas.where(~F.col("accepted"))
                             .select("download_id", F.lit(arc.ANTENNAS_MEMBER).alias("member"), "row_no")))
@@ -75,7 +72,6 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     stamps = results.where(F.col("dp_id").isNotNull()).select(
         "dp_id", F.lit(loaded_at).cast("timestamp_ntz").alias("dp_date_import"))
     store.write_table(stamps, _batch_path(root, "stamps", batch_id), mode=store.REPLAY)
-    spark.catalog.clearCache()
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, departements: DataFrame, root: str,
