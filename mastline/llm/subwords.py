@@ -20,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastline.llm.pieces import Memory, expand, text_buffer, windows
+from mastline.llm.pieces import Memory, expand, slices, text_buffer, windows
 from mastline.llm.tokens import tokenizer_path
 from mastline.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL = 1  # the type of an ordinary piece in a model file
-MOST_PAIRS = 1_000_000
+# What one worker remembers: neighbouring pieces, and distinct pieces of text.
+MOST_PAIRS = 300_000
+MOST_TEXTS = 500_000
 
 
 class PieceEncoder:
@@ -57,7 +59,8 @@ class PieceEncoder:
         self.matches.make_automaton()
         self.shorter: dict[int, int] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.memory = Memory(lambda pieces: [np.array(self.encode(p.decode("utf-8")), "<u4").tobytes() for p in pieces])
+        self.memory = Memory(lambda pieces: [np.array(self.encode(p.decode("utf-8")), "<u4").tobytes() for p in pieces],
+                             MOST_TEXTS)
 
     def cuts(self) -> np.ndarray:
         """Byte pairs that stand in no piece: no merge reaches across them. Characters stay whole."""
@@ -162,6 +165,9 @@ def encode_column(column: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts) if parts else np.zeros(0, "<u4"), counts
 
 
+_SUBWORDS = pa.struct([("ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+
+
 def add_subwords(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """Append ids (array<int>) and decoded (string) for the whole text of every row.
 
@@ -170,12 +176,14 @@ def add_subwords(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     """
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def subwords(texts: pa.Array) -> pa.Array:
-        ids, counts = encode_column(texts, model)
-        ends = np.concatenate(([0], np.cumsum(counts)))
-        library = piece_encoder(model)[0].library
-        decoded = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-        return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"])
+        library, out = piece_encoder(model)[0].library, []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t"):
+            ids, counts = encode_column(part.column(0), model)
+            ends = np.concatenate(([0], np.cumsum(counts)))
+            decoded = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32)))
+            out.append(pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["ids", "decoded"]))
+        return pa.concat_arrays(out) if out else pa.array([], _SUBWORDS)
 
     return (docs.drop("ids", "decoded").withColumn("_s", subwords(F.col(text)))
             .select("*", "_s.ids", "_s.decoded").drop("_s"))
