@@ -138,7 +138,9 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
             tree.append(np.stack((used, used[root])))
         root = forest(*np.concatenate(tree, 1), len(side))
         ids, told = table["id"].to_numpy(), np.flatnonzero(links)
-        return pa.table({"id": ids[told], "links": links[told], "root": ids[root[told]]})
+        least = ids.copy()  # of each tree; stars around their smallest id merge in the fewest rounds
+        np.minimum.at(least, root, ids)
+        return pa.table({"id": ids[told], "links": links[told], "root": least[root[told]]})
 
     found = persist(
         placed.withColumnRenamed("block", "side").join(F.broadcast(sides) if blocks < 200 else sides, "side")
