@@ -27,10 +27,10 @@ def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) of every node in links (a, b: long).
 
     Each round every node joins the neighbour that comes first in some order, and links between
-    joined nodes vanish. Every other round takes the order of the ids themselves, in which a
-    star around its smallest node collapses at once. The rounds between take a new hashed order
-    each, so even long chains shrink by a constant factor and the rounds grow with the log of
-    the longest one. Only minima per node and plain joins are used, so a node with very many
+    joined nodes vanish. The first round takes the order of the ids themselves, in which a star
+    around its smallest node collapses at once. Each later round takes a new hashed order, so
+    even long chains shrink by a constant factor and the rounds grow with the log of the
+    longest one. Only minima per node and plain joins are used, so a node with very many
     links is spread over tasks. Links that hold a null are ignored, as are links of a node with
     itself.
     """
@@ -39,7 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     rounds: list[DataFrame] = []
     while not links.isEmpty():
         seed = len(rounds)
-        order = lambda c: F.struct((F.xxhash64(c, F.lit(seed)) if seed % 2 else F.col(c)).alias("h"), F.col(c).alias("id"))
+        order = lambda c: F.struct((F.xxhash64(c, F.lit(seed)) if seed else F.col(c)).alias("h"), F.col(c).alias("id"))
         both = links.select("a", "b").union(links.select("b", "a"))
         joined = (both.groupBy("a").agg(F.min(order("b")).alias("first"))
                   .select(F.col("a").alias("node"), F.least("first", order("a"))["id"].alias("into")).checkpoint())
