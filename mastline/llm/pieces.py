@@ -17,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 # Bytes looked at together; a piece longer than this widens the window it lies in.
-WINDOW = 1 << 21
+WINDOW = 1 << 19
 # Distinct pieces one worker remembers; later ones are encoded again when they recur.
 REMEMBERED = 1_200_000
 

@@ -28,8 +28,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 NORMAL = 1  # the type of an ordinary piece in a model file
 # What one worker remembers: neighbouring pieces, and distinct pieces of text.
-MOST_PAIRS = 300_000
-MOST_TEXTS = 500_000
+MOST_PAIRS = 150_000
+MOST_TEXTS = 200_000
 
 
 class PieceEncoder:
@@ -177,7 +177,7 @@ def add_subwords(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     @F.arrow_udf("struct<ids: array<int>, decoded: string>")
     def subwords(texts: pa.Array) -> pa.Array:
         library, out = piece_encoder(model)[0].library, []
-        for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t"):
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t", 1 << 21):
             ids, counts = encode_column(part.column(0), model)
             ends = np.concatenate(([0], np.cumsum(counts)))
             decoded = [library.decode(ids[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
