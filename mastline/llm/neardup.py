@@ -180,14 +180,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     bands = distinct.select("id", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     family = components(bands.join(shared, "band").select(F.col("id").alias("a"), F.col("first").alias("b")))
-    sizes = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    # Only families of several blocks are looked up: at most one for BLOCK texts, and no member moves.
+    large = (family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_blocks"))
+             .where("_blocks > 1"))
 
     @F.arrow_udf("binary")
     def shingle_set(texts: pa.Array) -> pa.Array:
         words, offsets = word_hashes(texts)
         return pa.array([np.unique(shingles(words[a:b])).tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())
 
-    members = (family.join(sizes, "component")
+    members = (family.join(bounded_broadcast(large), "component", "left").withColumn("blocks", F.coalesce("_blocks", F.lit(1)))
                .select(F.col("node").alias("id"), F.col("component").alias("family"), "blocks",
                        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")))
     texts = (docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
