@@ -62,17 +62,20 @@ def stream_load_rate(spark: SparkSession, folder: str, root: str | None = None)
 
 
 def stream_matrix_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Live and pending counts per mast and tracked operator kept up to date as antenna rows arrive."""
+    """Live and pending counts per mast and tracked operator kept up to date as antenna rows arrive.
+
+    The stream counts every mast; unknown ones are left out on reading, so the join sees one row
+    per mast and operator, not every antenna row of a crowded mast."""
     root = root or work_root(spark, "stream_matrix_counts")
     t = read_tables(spark, folder, "supports", "frequences", "exploitants")
     operators = tracked_operators(t["exploitants"])
     rows = stream_table(spark, folder, "antennes").select("support_id", "exploitant", "debut", "fin")
-    classified = (with_operator(rows, t["frequences"], operators).where(F.col("op").isNotNull())
-                  .join(t["supports"].select("support_id").distinct(), "support_id", "left_semi"))
+    classified = with_operator(rows, t["frequences"], operators).where(F.col("op").isNotNull())
     counts = classified.groupBy("support_id", "op").agg(
         F.count_if(~F.col("pending")).alias("live"), F.count_if(F.col("pending")).alias("pending"))
     update_aggregate(counts, store.join(root, "counts"), store.join(root, "_checkpoint"))
-    state = latest_state(spark, store.join(root, "counts"), ["support_id", "op"])
+    state = latest_state(spark, store.join(root, "counts"), ["support_id", "op"]).join(
+        t["supports"].select("support_id").distinct(), "support_id", "left_semi")
     return state.select("support_id", operator_name(F.col("op"), operators).alias("exploitant"), "live", "pending")
 
 

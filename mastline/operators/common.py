@@ -3,7 +3,7 @@ distributed ranking."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastline.functions.text import name_key
@@ -12,8 +12,6 @@ from mastline.session import checkpoint_dir
 # Largest lookup (allocation bands, tracked operators, ledger rows) that is broadcast
 # to every task. Larger lookups are joined by shuffling instead.
 MAX_BROADCAST_ROWS = 100_000
-# Largest list of tracked operators turned into column expressions.
-MAX_TRACKED_OPERATORS = 1_000
 
 
 def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
@@ -27,31 +25,27 @@ def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
 
 
-def tracked_operators(exploitants: DataFrame, max_rows: int = MAX_TRACKED_OPERATORS) -> list[str]:
-    """Tracked operator spellings, sorted. The list is small by nature (national
-    mobile operators) and its size is checked before it reaches the driver."""
-    names = [r[0] for r in exploitants.select("exploitant").distinct().limit(max_rows + 1).collect()]
-    if len(names) > max_rows:
-        raise ValueError(f"more than {max_rows} tracked operators")
-    return sorted(n for n in names if n is not None)
+def tracked_operators(exploitants: DataFrame) -> list[str]:
+    """Tracked operator spellings, sorted: the columns of the matrix, so to speak. Jobs carry
+    them as one array constant, so plans keep their size however many there are."""
+    names = exploitants.where(F.col("exploitant").isNotNull()).select("exploitant").distinct()
+    return sorted(r[0] for r in names.collect())
 
 
-def operator_index(name_col, operators: list[str]):
-    """Index in ``operators`` of the operator a name matches ignoring case, accents
-    and trailing spaces; NULL when it matches none. A CASE expression, no join."""
-    key = name_key(name_col)
-    out = None
-    for i, op in enumerate(operators):
-        cond = key == name_key(F.lit(op))
-        out = F.when(cond, F.lit(i)) if out is None else out.when(cond, F.lit(i))
-    return out if out is not None else F.lit(None).cast("int")
+def operator_array(operators: list[str]) -> Column:
+    return F.array(*map(F.lit, operators)).cast("array<string>")
 
 
-def operator_name(index_col, operators: list[str]):
+def operator_index(name_col, operators: list[str]) -> Column:
+    """Index in ``operators`` of the first operator a name matches ignoring case, accents
+    and trailing spaces; NULL when it matches none. A constant is searched, no table joined."""
+    keys = F.array(*(name_key(F.lit(op)) for op in operators)).cast("array<string>")
+    return (F.nullif(F.array_position(keys, name_key(name_col)), F.lit(0).cast("bigint")) - 1).cast("int")
+
+
+def operator_name(index_col, operators: list[str]) -> Column:
     """Canonical spelling for an operator index."""
-    if not operators:
-        return F.lit(None).cast("string")
-    return F.element_at(F.array(*[F.lit(op) for op in operators]), index_col + 1)
+    return F.get(operator_array(operators), index_col)
 
 
 MAST_ORDER = ("archive", "row_no")

@@ -1,10 +1,11 @@
 """The mast-by-operator matrix and its parts.
 
-Antenna rows are reduced per mast in one aggregate (total rows, and live and
-pending rows per tracked operator). Both that aggregate and the mast selection are
-keyed by support_id, so joining them needs no further shuffle, and a mast that
-holds a large share of all antenna rows is pre-aggregated inside each task before
-anything moves. The dense grid is then an explode over the tracked operators.
+Antenna rows are counted per mast and operator, then gathered into one row per mast with a
+map of its operators' counts. A mast that holds a large share of all antenna rows is
+pre-aggregated inside each task before anything moves, and the second step sees one row per
+mast and operator at most. The map and the mast selection are both keyed by support_id, so
+joining them needs no further shuffle. The dense grid is then an explode over the tracked
+operators; plans are equally large for any number of them.
 """
 
 from __future__ import annotations
@@ -13,35 +14,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastline.operators.antennas import with_operator
+from mastline.operators.common import operator_array, operator_name
 
 COUNT_COLUMNS = ("nbr_antennes_activees", "nbr_antennes_non_activees")
 
 
-def antenna_counts_by_mast(antennes: DataFrame, frequences: DataFrame | None, operators: list[str],
-                           extra_aggs: tuple = ()) -> DataFrame:
-    """Per support_id: n_rows (every row) and live_i / pending_i per tracked operator i."""
+def antenna_counts_by_mast(antennes: DataFrame, frequences: DataFrame | None, operators: list[str]) -> DataFrame:
+    """Per support_id: n_rows (every row) and cells, the live and pending rows of each tracked
+    operator that has any, by operator index."""
     rows = with_operator(antennes.select("support_id", "exploitant", "debut", "fin"), frequences, operators)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i in range(len(operators)):
-        is_op = F.col("op") == i
-        aggs.append(F.count_if(is_op & ~F.col("pending")).alias(f"live_{i}"))
-        aggs.append(F.count_if(is_op & F.col("pending")).alias(f"pending_{i}"))
-    return rows.groupBy("support_id").agg(*aggs, *extra_aggs)
+    by_operator = rows.groupBy("support_id", "op").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("pending")).alias("live"), F.count_if("pending").alias("pending"))
+    cell = F.when(F.col("op").isNotNull(), F.struct("op", F.struct("live", "pending").alias("counts")))
+    return by_operator.groupBy("support_id").agg(
+        F.sum("n").alias("n_rows"), F.map_from_entries(F.collect_list(cell)).alias("cells"))
 
 
 def explode_operators(df: DataFrame, operators: list[str], keep: list[str],
                       live: str = "live", pending: str = "pending") -> DataFrame:
     """One row per input row and tracked operator, with that operator's two counts
     (0 when the mast has none)."""
-    cells = [F.struct(F.lit(op).alias("exploitant"),
-                      F.coalesce(F.col(f"live_{i}"), F.lit(0)).cast("bigint").alias(live),
-                      F.coalesce(F.col(f"pending_{i}"), F.lit(0)).cast("bigint").alias(pending))
-             for i, op in enumerate(operators)]
-    if not cells:
-        return df.select(*keep, F.lit(None).cast("string").alias("exploitant"),
-                         F.lit(0).cast("bigint").alias(live), F.lit(0).cast("bigint").alias(pending)).limit(0)
-    return (df.select(*keep, F.explode(F.array(*cells)).alias("_cell"))
-            .select(*keep, "_cell.exploitant", f"_cell.{live}", f"_cell.{pending}"))
+    cell = F.try_element_at("cells", F.col("_op"))
+    return (df.select(*keep, "cells", F.posexplode(operator_array(operators)).alias("_op", "exploitant"))
+            .select(*keep, "exploitant", F.coalesce(cell["live"], F.lit(0)).cast("bigint").alias(live),
+                    F.coalesce(cell["pending"], F.lit(0)).cast("bigint").alias(pending)))
 
 
 def dense_matrix(masts: DataFrame, counts: DataFrame, operators: list[str], keep: list[str]) -> DataFrame:
@@ -53,18 +49,12 @@ def dense_matrix(masts: DataFrame, counts: DataFrame, operators: list[str], keep
 def sparse_matrix(masts: DataFrame, counts: DataFrame, operators: list[str], keep: list[str],
                   live: str = "live", pending: str = "pending") -> DataFrame:
     """Only the cells with a live or pending row."""
-    joined = masts.join(counts, "support_id", "inner")
-    cells = explode_operators(joined, operators, keep, live, pending)
-    return cells.where((F.col(live) > 0) | (F.col(pending) > 0))
+    return (masts.join(counts, "support_id").select(*keep, F.explode("cells").alias("_op", "_cell"))
+            .select(*keep, operator_name(F.col("_op"), operators).alias("exploitant"),
+                    F.col("_cell.live").alias(live), F.col("_cell.pending").alias(pending)))
 
 
 def support_operator_grid(masts: DataFrame, operators: list[str]) -> DataFrame:
     """Every mast with every tracked operator, coordinates attached, counts at zero."""
-    keep = ["support_id", "longitude", "latitude"]
-    cells = F.explode(F.array(*[F.lit(op) for op in operators])) if operators else None
-    if cells is None:
-        return masts.select(*keep).limit(0).select(
-            "support_id", F.lit(None).cast("string").alias("exploitant"), "longitude", "latitude",
-            *[F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS])
-    return masts.select("support_id", cells.alias("exploitant"), "longitude", "latitude",
+    return masts.select("support_id", F.explode(operator_array(operators)).alias("exploitant"), "longitude", "latitude",
                         *[F.lit(0).cast("bigint").alias(c) for c in COUNT_COLUMNS])

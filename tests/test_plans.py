@@ -56,10 +56,8 @@ SELECT e.exploitant, count(l.support_id) FROM exploitants e LEFT JOIN l ON l.exp
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_approx_masts_within_five_percent(spark, request, which):
+def test_masts_per_operator(spark, request, which):
     folder = request.getfixturevalue(which)
     exact = dict(duckdb_rows(folder, EXACT_MASTS_SQL)[1])
     got = {r.exploitant: r.n_masts for r in matrix.approx_masts_per_operator(spark, folder).collect()}
-    assert set(got) == set(exact)
-    for op, n in exact.items():
-        assert abs(got[op] - n) <= 0.05 * n, (op, got[op], n)
+    assert got == exact
