@@ -114,3 +114,25 @@ def test_replace_department_keeps_untouched_neighbours(spark, scratch):
     assert first == {1: ("78", 1), 2: ("92", 1), 3: ("92", 3), 4: ("78", 1), 5: ("78", 0)}
     again = {r.support_id: (r.departement, r.n_antennes) for r in jobs.replace_department(spark, scratch).collect()}
     assert again == first
+
+
+def test_replace_department_takes_the_first_named_delivery(spark, scratch):
+    import os
+
+    from mastline.sources.tables import SCHEMAS
+
+    # Deliveries made up for the test: the first has no name, and the second brings an antenna
+    # of mast 9, which no file delivers.
+    mast, antenna = "{};2;48;x;1;;;{};V;M;1;", "{};1;X;P;1;1;D;1;1;GSM;1;2;MHz"
+    downloads = downloads_frame(spark, [
+        (1, None, delivery([mast.format(1, "92000")], [antenna.format(1)])),
+        (2, "EXPORT_B.zip", delivery([mast.format(2, "07000")], [antenna.format(2), antenna.format(9)])),
+        (3, "EXPORT_A.zip", delivery([mast.format(3, "78000")], [antenna.format(3)]))])
+    downloads.write.parquet(os.path.join(scratch, "downloads.parquet"))
+    for name in ("supports", "antennes", "departements"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    got = jobs.replace_department(spark, scratch).collect()
+    assert [tuple(r) for r in got] == [(2, "07", 1)]
+    root = max((os.path.join(d, "antennes") for d, names, _ in os.walk(spark.conf.get("spark.checkpoint.dir"))
+                if d.endswith("production") and "antennes" in names), key=os.path.getmtime)
+    assert [r.support_id for r in spark.read.parquet(root).collect()] == [2]
