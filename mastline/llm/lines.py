@@ -1,4 +1,4 @@
-"""Removes lines that a site repeats over a large share of its pages."""
+"""Removes lines that a site repeats over many of its pages."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from mastline.operators.common import bounded_broadcast
 from mastline.sources.tables import table_path
 
 # A line is boilerplate above this share of its host's pages, and from so many pages on.
-RATIO = 0.1
+RATIO = 0.01
 FEWEST_PAGES = 5
 
 
@@ -57,6 +57,6 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: flo
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that its source repeats on over a tenth of its documents."""
+    """Every document without the lines that its source repeats on over a hundredth of its documents."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "source", "text")
     return drop_boilerplate(docs, "source")

@@ -4,7 +4,7 @@ from collections import defaultdict
 from mastline.llm.lines import document_lines, drop_boilerplate
 
 
-def brute_force(rows, ratio=0.1, fewest=5):
+def brute_force(rows, ratio=0.01, fewest=5):
     pages, holding = defaultdict(set), defaultdict(set)
     for _, host, text in rows:
         if text is not None:
@@ -33,6 +33,13 @@ def test_equals_brute_force(spark):
     assert sum(r.n_dropped for r in got) > 200
 
 
+def test_lines_on_a_few_hundredths_of_a_host(spark):
+    rows = [(i, "a", f"text of its own, number {i}" + "\nAll rights reserved" * (i % 25 == 0) + "\nrare" * (i % 250 == 0))
+            for i in range(1000)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), "source").collect()
+    assert not any("reserved" in r.text for r in got) and sum("rare" in r.text for r in got) == 4
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], "source string, text string"), "source").count() == 0
 
