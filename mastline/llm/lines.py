@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.operators.common import bounded_broadcast
+from mastline.session import work_root
+from mastline.sources.store import persist
 from mastline.sources.tables import table_path
 
 # A line is boilerplate above this share of its host's pages, and from so many pages on.
@@ -17,26 +19,45 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(line, F.length(line))
 
 
-def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, fewest: int) -> DataFrame:
-    """host and lines (keys of its boilerplate lines) of every host that has any.
+def _frequent(pages: DataFrame, ratio: float, fewest: int) -> DataFrame:
+    """host and lines of every host with lines on at least ``fewest`` and over ``ratio`` of its distinct pages.
 
-    Pages of a host with the same text count as one page, so a page stored many times doesn't
-    turn its own lines into boilerplate. Counting distinct pages spreads even one line of one
-    host over many tasks. A host can't have more such lines than its average page has lines,
-    divided by ``ratio``.
+    Counting distinct pages spreads even one line of one host over many tasks.
     """
-    pages = pages.select(F.col(host).alias("host"), F.xxhash64(text, F.length(text)).alias("page"),
-                         F.transform(F.split(text, "\n"), lambda s: F.trim(s)).alias("lines")).where("lines is not null")
     totals = pages.groupBy("host").agg(F.count_distinct("page").alias("pages"))
-    lines = pages.select("host", "page", F.explode(F.array_distinct("lines")).alias("line")).where("line <> ''")
-    counts = (lines.select("host", "page", _line_key(F.col("line")).alias("line"))
+    counts = (pages.select("host", "page", F.explode("lines.key").alias("line"))
               .groupBy("host", "line").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= fewest))
-    return (counts.join(F.broadcast(totals) if totals.limit(100_001).count() <= 100_000 else totals,
-                        counts["host"].eqNullSafe(totals["host"]))
+    return (counts.join(bounded_broadcast(totals), counts["host"].eqNullSafe(totals["host"]))
             .where(F.col("n") > F.lit(ratio) * F.col("pages"))
             .groupBy(counts["host"]).agg(F.collect_set("line").alias("lines")))
 
 
+def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, fewest: int) -> DataFrame:
+    """host and lines (keys of its boilerplate lines) of every host that has any.
+
+    Pages of a host with the same text count as one page, so a page stored many times doesn't
+    turn its own lines into boilerplate. Nor do near copies: a page that consists mostly of
+    lines that are frequent on its host doesn't count, so only pages with other text of their
+    own show that a line is boilerplate. A host can't have more such lines than its average page
+    has lines, divided by ``ratio``.
+    """
+    work = work_root(pages.sparkSession, "lines")
+    lines = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), lambda s: F.trim(s)), lambda s: s != ""))
+    pages = persist(pages.where(F.col(text).isNotNull()).select(
+        F.col(host).alias("host"), F.xxhash64(text, F.length(text)).alias("page"),
+        F.transform(lines, lambda s: F.struct(_line_key(s).alias("key"), F.length(s).alias("size"))).alias("lines")), f"{work}/pages")
+    frequent = persist(_frequent(pages, ratio, fewest), f"{work}/frequent").toDF("_host", "_frequent")
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda n, s: n + s["size"])
+
+    shared = F.filter("lines", lambda s: F.array_contains("_frequent", s["key"]))
+    telling = (pages.join(bounded_broadcast(frequent), pages["host"].eqNullSafe(F.col("_host")))
+               .select("host", "page", size(F.col("lines")).alias("size"), shared.alias("lines"))
+               .where(size(F.col("lines")) * 2 <= F.col("size")).select("host", "page", "lines"))
+    return persist(_frequent(persist(telling, f"{work}/telling"), ratio, fewest), f"{work}/boilerplate")
+
+
 def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: float = RATIO,
                      fewest: int = FEWEST_PAGES) -> DataFrame:
     """Take boilerplate lines out of every page; append n_dropped, the number of lines taken out.

@@ -1,17 +1,22 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from mastline.llm.lines import document_lines, drop_boilerplate
 
 
 def brute_force(rows, ratio=0.01, fewest=5):
-    pages, holding = defaultdict(set), defaultdict(set)
+    pages = defaultdict(dict)
     for _, host, text in rows:
         if text is not None:
-            pages[host].add(text)
-            for line in text.split("\n"):
-                holding[host, line.strip(" ")].add(text)
-    drop = {k for k, v in holding.items() if k[1] and len(v) >= fewest and len(v) > ratio * len(pages[k[0]])}
+            pages[host][text] = {s.strip(" ") for s in text.split("\n")} - {""}
+
+    def frequent(pages):
+        holding = Counter((h, s) for h, texts in pages.items() for lines in texts.values() for s in lines)
+        return {k for k, n in holding.items() if n >= fewest and n > ratio * len(pages[k[0]])}
+
+    often, size = frequent(pages), lambda lines: sum(map(len, lines))
+    drop = frequent({h: {t: lines for t, lines in texts.items() if 2 * size(s for s in lines if (h, s) in often) <= size(lines)}
+                     for h, texts in pages.items()})
     keep = lambda host, text: [s for s in text.split("\n") if (host, s.strip(" ")) not in drop]
     return sorted((i, None if t is None else "\n".join(keep(h, t)), 0 if t is None else len(t.split("\n")) - len(keep(h, t)))
                   for i, h, t in rows)
@@ -40,6 +45,15 @@ def test_lines_on_a_few_hundredths_of_a_host(spark):
     assert not any("reserved" in r.text for r in got) and sum("rare" in r.text for r in got) == 4
 
 
+def test_near_copies_keep_their_text(spark):
+    """A fifth of the source are copies of one article, each with another line edited."""
+    article = [f"Sentence {k} of an article that many pages copy." for k in range(12)]
+    rows = [(i, "a", "\n".join([*article[:i % 12], f"Edited sentence {i}.", *article[i % 12 + 1:], "Contact us"])) for i in range(40)]
+    rows += [(i, "a", f"A page with text of its own, number {i}.\nContact us") for i in range(40, 200)]
+    got = drop_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"), "source").collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.removesuffix("\nContact us") for i, _, t in rows}
+
+
 def test_empty_table(spark):
     assert drop_boilerplate(spark.createDataFrame([], "source string, text string"), "source").count() == 0
 
