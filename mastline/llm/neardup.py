@@ -236,6 +236,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id."""
-    kept = near_duplicates(docs).where(F.col("doc_id") == F.col("group")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows are told apart by a number of their own, so repeated rows count as copies, and rows
+    without a doc_id stay if they have no near duplicate with one.
+    """
+    # Written, as the numbers would change if the rows were computed again.
+    rows = persist(docs.withColumn("_row", F.monotonically_increasing_id()), f"{work_root(docs.sparkSession, 'numbered')}/rows")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = (near_duplicates(rows, "_row").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("group").agg(first.alias("first")).select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

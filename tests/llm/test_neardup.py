@@ -70,6 +70,13 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id for r in without_near_duplicates(frame).collect()} == set(brute_force(docs).values())
 
 
+def test_rows_without_id_and_repeated_rows(spark):
+    a, b, c, d = (" ".join(f"{x}{k}" for k in range(30)) for x in "abcd")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, d), (3, None), (3, None)]
+    got = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, [(None, a), (None, b), (7, c), (7, d), (3, None), (3, None)]))
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
