@@ -49,7 +49,11 @@ SIBLINGS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
 OTHER_PARTS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
 consent gdpr notice notices alert popup modal overlay sidebar widget widgets menu nav navbar navigation breadcrumb breadcrumbs
 masthead topbar footer comment comments respond replies disqus login signin signup subscribe subscription newsletter search
-share sharing social related recommended recommendations pagination pager copyright contentinfo complementary hidden""".split())
+share sharing social related recommended recommendations pagination pager copyright contentinfo complementary""".split())
+# Those that hold for an article too: it isn't the page's own.
+OTHER_ARTICLES = frozenset("comment comments related recommended sponsored".split())
+# First words of names that tell what else a page or layout has, such as "with-sidebar".
+LAYOUT = frozenset("has with without no".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Pages that must agree on a text before it counts as the site's own, and their share of the host.
@@ -66,30 +70,70 @@ class Block(NamedTuple):
     outside: bool  # inside a menu, an advert or the like
 
 
-def _marks(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """Name of an element with its classes, whether it is an article, and whether it is outside one."""
+class Element(NamedTuple):
+    tag: str
+    name: str  # with its classes
+    article: tuple[int, ...] | None  # parts around the innermost article, itself included
+    is_main: bool  # that one is a main element, not an article
+    outside: bool  # in an element that never holds article text, or hidden
+    parts: tuple[int, ...]  # elements around it named as other parts; negative for other articles
+
+
+NOWHERE = Element("", "", None, False, False, ())
+
+
+def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, int]:
+    """Name of an element with its classes, whether it is an article, whether it never shows
+    article text, and whether its names announce another part (1) or other articles (-1)."""
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
-    names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-    words = {w.lower() for w in NAME_PART.findall(names)}
+    classes = found.get("class", "").split()
+    names = [[w.lower() for w in NAME_PART.findall(n)] for n in (*classes, *found.get("id", "").split(), *found.get("role", "").split())]
+    words = {w for name in names if name and name[0] not in LAYOUT for w in name}
     main = tag in ("article", "main") or found.get("role") in ("main", "article") or "articlebody" in found.get("itemprop", "").lower()
-    other = words & OTHER_PARTS if not main else words & {"comment", "comments", "related", "recommended", "sponsored"}
-    hidden = re.search(r"\bhidden\b(?!\s*=)|aria-hidden\s*=\s*.?true|display\s*:\s*none", attributes) if attributes else None
-    outside = tag in OUTSIDE or tag not in ("html", "body") and bool(other or hidden)
-    return ".".join([tag, *sorted(found.get("class", "").lower().split())]), main and not outside, outside
+    hidden = bool(attributes) and ("hidden" in found or "hidden" in ATTRIBUTE.sub(" ", attributes).lower().replace("/", " ").split()
+                                   or "hidden" in classes or re.search(r"display\s*:\s*none", found.get("style", ""), re.I) is not None)
+    whole = tag in ("html", "body")
+    part = 0 if whole else -1 if words & OTHER_ARTICLES else 1 if words & OTHER_PARTS and not main else 0
+    return ".".join([tag, *sorted(c.lower() for c in classes)]), main, tag in OUTSIDE or hidden and not whole, part
 
 
 def blocks(page: str) -> Iterator[Block]:
-    """All blocks of text of a page, in page order, with character references decoded."""
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, name, in an article, outside of it
+    """All blocks of text of a page, in page order, with character references decoded.
+
+    Elements whose names announce another part are outside, unless the page's article is only
+    found in them: then they are its layout. If the page has more text elsewhere, such an
+    article counts as ordinary text.
+    """
+    found = list(_parsed(page))
+    layout: set[int] = set()
+    inside = 0
+    for is_main in (True, False):
+        sizes: dict[tuple[int, ...], int] = {}
+        for _, text, _, e in found:
+            if e.article is not None and e.is_main == is_main and not e.outside and e.parts == e.article and min(e.parts, default=0) >= 0:
+                sizes[e.parts] = sizes.get(e.parts, 0) + len(text)
+        if sizes and () not in sizes:
+            best = max(sizes, key=sizes.__getitem__)
+            layout.update(best)
+            inside += sizes[best]
+    elsewhere = sum(len(text) - linked for _, text, linked, e in found if e.article is None and not e.outside and not e.parts) if layout else 0
+    for path, text, linked, e in found:
+        outside = e.outside or not layout.issuperset(e.parts)
+        main = e.article is not None and not outside and (not e.article or inside >= elsewhere)
+        yield Block(path, text, linked, main, outside)
+
+
+def _parsed(page: str) -> Iterator[tuple[str, str, int, Element]]:
+    """Path, text, linked characters and innermost element of every block."""
+    stack: list[Element] = []
     parts: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, at, named = 0, False, 0, 0
 
-    def ended() -> Iterator[Block]:
+    def ended() -> Iterator[tuple[str, str, int, Element]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            last = stack[-1] if stack else ("", "", False, False)
-            yield Block("/".join(s[1] for s in stack), text, linked, last[2], last[3])
+            yield "/".join(s.name for s in stack), text, linked, stack[-1] if stack else NOWHERE
         parts.clear()
         linked = 0
 
@@ -112,7 +156,7 @@ def blocks(page: str) -> Iterator[Block]:
             in_link = not closing
         elif tag == "br":
             parts.append(" ")
-        elif tag in BLOCKS or tag in OUTSIDE or not closing and re.search(r"hidden|class|role", attributes) and tag not in VOID \
+        elif tag in BLOCKS or tag in OUTSIDE or not closing and re.search(r"(?i)hidden|class|role|style", attributes) and tag not in VOID \
                 or closing and any(s[0] == tag for s in stack):
             is_block = tag in BLOCKS or tag in OUTSIDE
             if is_block:
@@ -120,7 +164,7 @@ def blocks(page: str) -> Iterator[Block]:
             if closing:
                 depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
                 if depth is not None:
-                    if not is_block and stack[depth][3] != (depth > 0 and stack[depth - 1][3]):
+                    if not is_block:
                         yield from ended()
                     del stack[depth:]
             elif tag != "hr":
@@ -130,15 +174,18 @@ def blocks(page: str) -> Iterator[Block]:
                         break
                     if stack[i][0] in BLOCKS and stack[i][0] not in ("p",):
                         break
-                name, main, outside = _marks(tag, attributes)
-                up = stack[-1] if stack else ("", "", False, False)
-                if not is_block and not outside:
+                name, main, outside, part = _marks(tag, attributes)
+                up = stack[-1] if stack else NOWHERE
+                if not is_block and not outside and not part:
                     continue
-                if outside and not up[3]:
+                if not is_block:
                     yield from ended()
                 if tag == "header":  # an article's own header holds its title; a page's doesn't
-                    outside = not up[2]
-                stack.append((tag, name, main or up[2], outside or up[3]))
+                    outside, part = up.article is None, 0
+                named += 1
+                around = (*up.parts, part * named) if part else up.parts
+                stack.append(Element(tag, name, around if main else up.article, tag != "article" if main else up.is_main,
+                                     outside or up.outside, around))
     yield from ended()
 
 

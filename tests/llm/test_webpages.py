@@ -62,6 +62,19 @@ def test_wrappers_drop_what_a_host_repeats(spark):
             assert (r.text, r.n_chars) == ("", 0)
 
 
+@pytest.mark.parametrize("layout", ['style="overflow:hidden"', 'class="overflow-hidden"', 'class="with-sidebar"', 'class="sidebar-layout"',
+                                    'class="a" data-x="hidden"'])
+def test_layout_around_an_article(layout):
+    inner = "<article><p>The text</p><div class=share>Share</div></article><div class=sidebar>More</div>"
+    for page in (f"<div {layout}>{inner}</div>", f"<main><div {layout}>{inner}</div></main>"):
+        assert main_text(page, None, None) == "The text"
+
+
+@pytest.mark.parametrize("mark", ["hidden", 'hidden=""', 'style="display: none"', "class=hidden", "class=related"])
+def test_hidden_and_other_parts_stay_out(mark):
+    assert main_text(f"<div>The text</div><div {mark}><article>Other</article></div>", None, None) == "The text"
+
+
 def test_empty_table(spark):
     assert extract_pages(spark.createDataFrame([], "url string, html string")).count() == 0
 
