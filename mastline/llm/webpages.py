@@ -3,7 +3,7 @@
 A page is read as a stream of blocks: the open elements around a run of text, and the text.
 The streams of one host are aligned step by step into one expression without alternatives, its
 wrapper. Blocks that follow each other alike become a repeated group, blocks that some pages
-lack become optional, and texts that differ become slots. What stays the same on every page is
+lack become optional, and texts that differ become slots. What stays the same on most pages is
 the site's own text, not the article's. Elements that announce themselves as menus, adverts and
 the like are left out, and an article element, where there is one, bounds the text.
 """
@@ -59,6 +59,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Pages that must agree on a text before it counts as the site's own, and their share of the host.
 FEWEST_PAGES = 5
 LONGEST_GROUP = 4  # blocks in a repeated group
+TEXTS = 256  # frequent texts remembered for each step
 PARTS = 64  # wrappers of one host are merged in so many parts, then once more
 
 
@@ -190,13 +191,27 @@ def _parsed(page: str) -> Iterator[tuple[str, str, int, Element]]:
 
 
 class Slot(NamedTuple):
-    """A step of a wrapper: where it lies, the pages that have it, whether it repeats, and the
-    checksum of its text if that is the same everywhere (else None)."""
+    """A step of a wrapper: where it lies, the pages that have it, whether it repeats, the
+    checksum of its text if that is the same everywhere (else None), and the pages that have
+    each of its most frequent texts."""
 
     path: str
-    pages: int
+    pages: float
     repeated: bool
     text: int | None
+    seen: dict[int, float] = {}
+
+
+def add_counts(a: dict[int, float], b: dict[int, float]) -> dict[int, float]:
+    """Sum of both. Beyond 2 * TEXTS texts, all counts are lowered alike until TEXTS are left at most,
+    so no count falls short by more than a TEXTS-th of all."""
+    out = dict(a)
+    for text, n in b.items():
+        out[text] = out.get(text, 0) + n
+    if len(out) > 2 * TEXTS:
+        least = sorted(out.values(), reverse=True)[TEXTS]
+        out = {text: n - least for text, n in out.items() if n > least}
+    return out
 
 
 def fold(steps: list[Slot]) -> list[Slot]:
@@ -207,7 +222,8 @@ def fold(steps: list[Slot]) -> list[Slot]:
             out.append(step)
             a, b = out[-2 * size:-size], out[-size:]
             if len(a) == size and all(x.path == y.path for x, y in zip(a, b)):
-                out[-2 * size:] = [Slot(x.path, max(x.pages, y.pages), True, x.text if x.text == y.text else None) for x, y in zip(a, b)]
+                out[-2 * size:] = [Slot(x.path, max(x.pages, y.pages), True, x.text if x.text == y.text else None,
+                                            add_counts(x.seen, y.seen)) for x, y in zip(a, b)]
         steps = out
     return steps
 
@@ -219,18 +235,34 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     out: list[Slot] = []
     for kind, i, j, k, m in SequenceMatcher(None, [s.path for s in a], [s.path for s in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [Slot(x.path, x.pages + y.pages, x.repeated or y.repeated, x.text if x.text == y.text else None)
+            out += [Slot(x.path, x.pages + y.pages, x.repeated or y.repeated, x.text if x.text == y.text else None,
+                         add_counts(x.seen, y.seen))
                     for x, y in zip(a[i:j], b[k:m])]
         else:
             out += a[i:j] + b[k:m]
     return fold(out)
 
 
-def page_wrapper(page: str) -> list[Slot]:
-    return fold([Slot(b.path, 1, False, crc32(b.text.encode("utf-8", "replace"))) for b in blocks(page) if not b.outside])
+def _checksum(text: str) -> int:
+    return crc32(text.encode("utf-8", "replace"))
+
+
+def page_wrapper(page: str, weight: float = 1) -> list[Slot]:
+    """The wrapper of one page, which counts as ``weight`` pages. Each text counts once at its path."""
+    steps, known = [], set()
+    for b in blocks(page):
+        if not b.outside:
+            text = _checksum(b.text)
+            steps.append(Slot(b.path, weight, False, text, {} if (b.path, text) in known else {text: weight}))
+            known.add((b.path, text))
+    return fold(steps)
+
+
+def read_steps(wrapper: str | None) -> list[Slot]:
+    return [Slot(*s, {int(text): n for text, n in seen.items()}) for *s, seen in json.loads(wrapper or "[]")]
 
 
-_WRAPPERS = "host string, pages long, wrapper string"
+_WRAPPERS = "host string, pages double, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -239,25 +271,29 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     Each task aligns the pages it reads, and the few wrappers this leaves are merged in parts,
     so no task gathers the pages of a host.
     """
-    def merged(rows: Iterator[tuple[str | None, int, list[Slot]]]) -> pa.Table:
-        known: dict[str | None, tuple[int, list[Slot]]] = {}
+    def merged(rows: Iterator[tuple[str | None, float, list[Slot]]]) -> pa.Table:
+        known: dict[str | None, tuple[float, list[Slot]]] = {}
         for host, n, wrapper in rows:
             before = known.get(host, (0, []))
             known[host] = (before[0] + n, align(before[1], wrapper))
-        return pa.table({"host": pa.array(known, pa.string()), "pages": pa.array([n for n, _ in known.values()], pa.int64()),
+        return pa.table({"host": pa.array(known, pa.string()), "pages": pa.array([n for n, _ in known.values()], pa.float64()),
                          "wrapper": pa.array([json.dumps(w) for _, w in known.values()], pa.string())})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from merged((h.as_py(), 1, page_wrapper(p.as_py() or "")) for h, p in zip(*batch.columns)).to_batches()
+            yield from merged((h.as_py(), w.as_py(), page_wrapper(p.as_py() or "", w.as_py())) for h, p, w in zip(*batch.columns)).to_batches()
 
     def merge(table: pa.Table) -> pa.Table:
-        return merged((h, n, [Slot(*s) for s in json.loads(w)]) for h, n, w in zip(*(table[c].to_pylist() for c in ("host", "pages", "wrapper"))))
+        return merged((h, n, read_steps(w)) for h, n, w in zip(*(table[c].to_pylist() for c in ("host", "pages", "wrapper"))))
 
-    found = pages.select("host", "html").mapInArrow(read, _WRAPPERS)
+    @F.arrow_udf("string")
+    def settled(wrapper: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array([settle(w.as_py(), k.as_py()) for w, k in zip(wrapper, n)], pa.string())
+
+    found = pages.select("host", "html", F.lit(1.0).alias("weight")).mapInArrow(read, _WRAPPERS)
     for part in (F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)), F.lit(0)):
         found = found.withColumn("part", part).groupBy("host", "part").applyInArrow(merge_part(merge), _WRAPPERS)
-    return found
+    return found.withColumn("wrapper", settled("wrapper", "pages"))
 
 
 def merge_part(merge):
@@ -266,20 +302,29 @@ def merge_part(merge):
 
 
 @lru_cache(maxsize=4096)
-def site_texts(wrapper: str | None, pages: int | None) -> frozenset[tuple[str, int]]:
-    """Steps of a wrapper that hold one and the same text on most pages of their host."""
-    steps = [Slot(*s) for s in json.loads(wrapper or "[]")]
-    return frozenset((s.path, s.text) for s in steps if s.text is not None and s.pages >= max(FEWEST_PAGES, (pages or 0) / 2))
+def site_texts(wrapper: str | None, pages: float | None) -> frozenset[tuple[str, int]]:
+    """Paths and texts that most pages of their host have, in whatever steps."""
+    counts: dict[tuple[str, int], float] = {}
+    for step in read_steps(wrapper):
+        for text, n in step.seen.items():
+            counts[step.path, text] = counts.get((step.path, text), 0) + n
+    return frozenset(k for k, n in counts.items() if n > max(FEWEST_PAGES, (pages or 0) / 2) - 0.01)
+
+
+def settle(wrapper: str, pages: float) -> str:
+    """A finished wrapper, with counts of the site's own texts only."""
+    own = site_texts(wrapper, pages)
+    return json.dumps([s._replace(seen={t: n for t, n in s.seen.items() if (s.path, t) in own}) for s in read_steps(wrapper)])
 
 
-def main_text(page: str | None, wrapper: str | None, pages: int | None) -> str:
+def main_text(page: str | None, wrapper: str | None, pages: float | None) -> str:
     """Text of a page's article, one line for each block.
 
     Without an article element, it's every block outside of menus and the like that doesn't
     consist of links, once the site's own texts are taken out.
     """
     own = site_texts(wrapper, pages)
-    found = [b for b in blocks(page or "") if not b.outside and (b.path, crc32(b.text.encode("utf-8", "replace"))) not in own]
+    found = [b for b in blocks(page or "") if not b.outside and (b.path, _checksum(b.text)) not in own]
     kept = [b for b in found if b.main] or [b for b in found if b.linked * 2 <= len(b.text)]
     return "\n".join(b.text for b in kept)
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from mastline.llm.webpages import Slot, align, blocks, extract_pages, fold, main_text, page_texts
+from mastline.llm.webpages import TEXTS, Slot, add_counts, align, blocks, extract_pages, fold, main_text, page_texts
 
 ARTICLE = """<!doctype html><html><head><title>no</title><style>p{}</style></head><body class="has-sidebar">
 <header class="site"><a href="/">Site</a></header><div id="cookieNotice">We use cookies</div>
@@ -62,6 +62,25 @@ def test_wrappers_drop_what_a_host_repeats(spark):
             assert (r.text, r.n_chars) == ("", 0)
 
 
+def extracted(spark, pages):
+    rows = [(i, "http://site.example", p) for i, p in enumerate(pages)]
+    return [r.text for r in extract_pages(spark.createDataFrame(rows, "i long, url string, html string")).orderBy("i").collect()]
+
+
+def test_site_texts_with_exceptions_and_in_repeated_groups(spark):
+    """One page has another footer, and the footer's lines lie at one path."""
+    foot = "<div class=z>All rights reserved</div><div class=z>Made in {}</div>"
+    got = extracted(spark, [f"<body><p>Text {i}</p>" + foot.format("Rome" if i == 3 else "Paris") for i in range(30)])
+    assert got == [f"Text {i}" + "\nMade in Rome" * (i == 3) for i in range(30)]
+
+
+def test_frequent_texts_outlast_many_others():
+    counts = {}
+    for i in range(5000):
+        counts = add_counts(counts, {-1: 1, i: 1})
+    assert len(counts) <= 2 * TEXTS and 5000 - 2 * 5000 / TEXTS <= counts[-1] <= 5000
+
+
 @pytest.mark.parametrize("layout", ['style="overflow:hidden"', 'class="overflow-hidden"', 'class="with-sidebar"', 'class="sidebar-layout"',
                                     'class="a" data-x="hidden"'])
 def test_layout_around_an_article(layout):
