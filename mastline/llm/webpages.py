@@ -266,7 +266,9 @@ _WRAPPERS = "host string, pages double, wrapper string"
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """host, pages and wrapper (JSON) of every host, from all its pages (host, html).
+    """host, pages and wrapper (JSON) of every host, from all its distinct pages (host, html).
+
+    A page stored n times counts as a n-th each time, so copies needn't be brought together.
 
     Each task aligns the pages it reads, and the few wrappers this leaves are merged in parts,
     so no task gathers the pages of a host.
@@ -290,7 +292,10 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def settled(wrapper: pa.Array, n: pa.Array) -> pa.Array:
         return pa.array([settle(w.as_py(), k.as_py()) for w, k in zip(wrapper, n)], pa.string())
 
-    found = pages.select("host", "html", F.lit(1.0).alias("weight")).mapInArrow(read, _WRAPPERS)
+    pages = pages.select("host", "html", F.xxhash64("host", "html", F.length("html")).alias("page"))
+    copies = persist(pages.groupBy("page").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), work_root(pages.sparkSession, "copies"))
+    found = (pages.join(bounded_broadcast(copies), "page", "left")
+             .select("host", "html", (1 / F.coalesce("n", F.lit(1))).alias("weight")).mapInArrow(read, _WRAPPERS))
     for part in (F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)), F.lit(0)):
         found = found.withColumn("part", part).groupBy("host", "part").applyInArrow(merge_part(merge), _WRAPPERS)
     return found.withColumn("wrapper", settled("wrapper", "pages"))
@@ -321,11 +326,13 @@ def main_text(page: str | None, wrapper: str | None, pages: float | None) -> str
     """Text of a page's article, one line for each block.
 
     Without an article element, it's every block outside of menus and the like that doesn't
-    consist of links, once the site's own texts are taken out.
+    consist of links, once the site's own texts are taken out. An article keeps all its text.
     """
-    own = site_texts(wrapper, pages)
-    found = [b for b in blocks(page or "") if not b.outside and (b.path, _checksum(b.text)) not in own]
-    kept = [b for b in found if b.main] or [b for b in found if b.linked * 2 <= len(b.text)]
+    found = [b for b in blocks(page or "") if not b.outside]
+    kept = [b for b in found if b.main]
+    if not kept:
+        own = site_texts(wrapper, pages)
+        kept = [b for b in found if b.linked * 2 <= len(b.text) and (b.path, _checksum(b.text)) not in own]
     return "\n".join(b.text for b in kept)
 
 

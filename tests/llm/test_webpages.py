@@ -94,6 +94,13 @@ def test_hidden_and_other_parts_stay_out(mark):
     assert main_text(f"<div>The text</div><div {mark}><article>Other</article></div>", None, None) == "The text"
 
 
+def test_copies_and_article_headings_keep_their_text(spark):
+    assert extracted(spark, ["<article><h1>T</h1><p>A</p></article>"] * 6) == ["T\nA"] * 6
+    assert extracted(spark, ["<div>T</div><p>A</p>"] * 6) == ["T\nA"] * 6
+    got = extracted(spark, [f"<article><h2>Abstract</h2><p>{i}</p></article>" for i in range(8)])
+    assert got == [f"Abstract\n{i}" for i in range(8)]
+
+
 def test_empty_table(spark):
     assert extract_pages(spark.createDataFrame([], "url string, html string")).count() == 0
 
