@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mastline.functions.replies import outcome
 from mastline.functions.times import parse_stamp
 from mastline.operators import ledger as ops
+from mastline.operators.ledger import append_export_log
 from mastline.session import work_root
 from mastline.sources import store
 from mastline.sources.tables import SCHEMAS, read_tables
@@ -92,17 +93,6 @@ SELECT d.dp_id,
   max(v.v) FILTER (WHERE v.attribute = 'dp_date_import') AS dp_date_import
 FROM departements d LEFT JOIN v ON v.dp_id = d.dp_id GROUP BY d.dp_id"""
 
-EXPORT_LOG_SCHEMA = "reply_id bigint, exp_id bigint, exp_departement bigint, exp_date timestamp_ntz"
-
-
-def append_export_log(spark: SparkSession, log_path: str, rows: DataFrame) -> DataFrame:
-    """Append rows to the export log unless their reply is already logged; a replay adds nothing."""
-    if store.exists(spark, log_path):
-        existing = store.read_written(spark, log_path, EXPORT_LOG_SCHEMA)
-        rows = rows.join(existing.select("reply_id"), "reply_id", "left_anti")
-    store.write_table(rows, log_path, mode="append")
-    return store.read_written(spark, log_path, EXPORT_LOG_SCHEMA)
-
 
 def log_export_requests(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """An export-log row for every successful export-request reply. With the ``root`` of an

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from mastline.operators import matrix as mx
 from mastline.operators.common import staged_masts, tracked_operators
 from mastline.plans.cycle import run_cycle
-from mastline.plans.publish import publish
+from mastline.plans.publish import committed_versions, publish, read_published
+from mastline.plans.rebuild import rebuild_and_publish as rebuild
 from mastline.session import work_root
 from mastline.sources import snapshots, store
 from mastline.sources.tables import read_tables
@@ -71,3 +72,21 @@ def run_full_cycle(spark: SparkSession, folder: str, now: dt.datetime = CYCLE_ST
     tables = read_tables(spark, folder, "departements", "notices", "downloads", "replies", "supports", "antennes",
                          "frequences", "exploitants")
     return run_cycle(spark, tables, work_root(spark, "run_full_cycle"), now, f)
+
+
+MATRIX_SCHEMA = ("support_id bigint, exploitant string, longitude decimal(9,6), latitude decimal(9,6), "
+                 "nbr_antennes_activees bigint, nbr_antennes_non_activees bigint")
+
+
+def rebuild_and_publish(spark: SparkSession, folder: str, published: str | None = None, version: str | None = None,
+                        now: dt.datetime = CYCLE_START) -> DataFrame:
+    """Rebuild the register from every delivered file, run the post-import and publish all of it as one
+    version; returns the matrix that readers then see, which has no rows in a store without any version.
+
+    ``published`` is the store to publish to, by default a new one."""
+    tables, work = read_tables(spark, folder, "downloads", "departements", "frequences", "exploitants"), work_root(spark, "rebuild")
+    published = published or store.join(work, "published")
+    rebuild(spark, tables, work, published, version or snapshot_version(), now)
+    if not committed_versions(spark, published):
+        return spark.createDataFrame([], MATRIX_SCHEMA)
+    return read_published(spark, published, "supports_antennes")

@@ -3,6 +3,8 @@ its checkpoint) and returns the stream's final result."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,20 @@ def stream_archive_ingest(spark: SparkSession, folder: str, root: str | None = N
     return stream_ingest.stream_archive_ingest(spark, folder, ledger, root)
 
 
+# Import time that the default ledger run stamps.
+IMPORTED_AT = dt.datetime(2026, 7, 1)
+
+
+def stream_archive_ingest_ledger(spark: SparkSession, folder: str, root: str | None = None, now: dt.datetime = IMPORTED_AT) -> DataFrame:
+    """The department ledger after streaming every downloaded file into staging: each department that a
+    file is labelled with has its import time and the name of its newest file."""
+    root = root or work_root(spark, "stream_archive_ingest_ledger")
+    ledger = read_tables(spark, folder, "departements")["departements"]
+    stream_ingest.stream_archive_ingest(spark, folder, ledger, root, loaded_at=now)
+    return stream_ingest.staged_ledger(spark, ledger, root).select(
+        "dp_id", "dp_numero", "dp_date_demande_export", "dp_nom_fichier_zip", "dp_date_import")
+
+
 STREAM_NOTICE_LINKS_SQL = f"""WITH {LINKS_CTE}
 SELECT msg_index, token, '{LINK_PREFIX}' || token AS url, received_at FROM l WHERE {USABLE_SQL}"""
 

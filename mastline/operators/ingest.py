@@ -20,7 +20,7 @@ TASK_BYTES = 1 << 25
 
 def deliveries(downloads: DataFrame) -> DataFrame:
     """Each download with its triage status and attachment name (archive)."""
-    return downloads.select("download_id", "url", "length", "content",
+    return downloads.select("download_id", "url", "fetched_at", "length", "content",
                             mail.triage_status("length", "content").alias("status"),
                             mail.attachment_filename("headers").alias("archive"))
 
@@ -38,8 +38,7 @@ def parsed(downloads: DataFrame, members: tuple[str, ...] = arc.MEMBERS) -> dict
     files, volume = d.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     tasks = max(1, min(files, max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)))
     records = store.persist(arc.read_export_archives(d.repartition(tasks, "download_id"), members), work_root(spark, "records"))
-    readable = records.where(F.col("ok")).select("download_id").distinct()
-    files = d.select("download_id", "archive", "url").join(readable, "download_id", "left_semi")
+    files = d.select("download_id", "archive", "url", "fetched_at").join(records.where("not ok"), "download_id", "left_anti")
     names = files.select("download_id", "archive")
     return {
         "records": records,

@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.functions.departments import final_department
-from mastline.jobs.ingest import label_ledger
-from mastline.jobs.ledger import append_export_log
-from mastline.jobs.quality import missing_imports_verdict, requested_not_imported
 from mastline.operators import ingest
 from mastline.operators import ledger as ledger_ops
+from mastline.operators.gates import missing_imports_verdict, requested_not_imported
+from mastline.operators.ledger import append_export_log, label_ledger
 from mastline.plans import mailbox
 from mastline.plans.post_import import post_import
 from mastline.plans.publish import publish

@@ -1,9 +1,11 @@
 """Expanding delivered zip archives into CSV records, and typing those records.
 
-A zip is not splittable, so each archive is expanded whole inside one task; the
-archives themselves are spread over tasks by Spark. Only the byte-level work (unzip,
-Latin-1 decoding, CSV record splitting with quotes and embedded newlines) runs in
-Python, through Arrow batches. Field typing and validation are JVM expressions.
+A zip is not splittable, so each archive is expanded inside one task; the archives themselves are spread
+over tasks by Spark. Its members are read twice, a piece at a time: once to see that all of the archive can
+be read, then to hand out its records. So a bad archive gives no record, and a task holds one zip and a few
+thousand records, however large the members are. Only the byte-level work (unzip, Latin-1 decoding, CSV
+record splitting with quotes and embedded newlines) runs in Python, through Arrow batches. Field typing and
+validation are JVM expressions.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import io
 import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -45,50 +48,59 @@ ANTENNA_FIELDS = (
     ("unite", "text"),
 )
 LAYOUTS = {SUPPORTS_MEMBER: SUPPORT_FIELDS, ANTENNAS_MEMBER: ANTENNA_FIELDS}
+_TYPES = {"integer": "bigint", "text": "string"}
 
 
-def _error(download_id: int, message: str) -> dict:
-    return {"download_id": download_id, "member": None, "row_no": None, "fields": None, "ok": False,
-            "error": message}
+def typed_columns(member: str) -> str:
+    """Columns of a member's typed records, as a schema."""
+    return ", ".join(f"{name} {_TYPES.get(kind, kind)}" for name, kind in LAYOUTS[member])
 
 
-def archive_records(download_id: int, content: bytes | None, members: tuple[str, ...] = MEMBERS) -> Iterator[dict]:
-    """Records of the chosen members after their header, or one error row. They are all
-    parsed before any record is yielded, so a bad archive yields no data."""
+def _records(archive: zipfile.ZipFile, member: str) -> Iterator[list[str]]:
+    with archive.open(member) as raw, io.TextIOWrapper(raw, ENCODING, newline="") as text:
+        yield from csv.reader(text, delimiter=DELIMITER, quotechar=QUOTE)
+
+
+def _batch(download_id: int, member: str | None, first: int | None, fields: list, error: str | None = None) -> pa.RecordBatch:
+    n = len(fields)
+    numbers = [None] * n if first is None else range(first, first + n)
+    columns = [[download_id] * n, [member] * n, numbers, fields, [error is None] * n, [error] * n]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _ARROW_SCHEMA.types)], schema=_ARROW_SCHEMA)
+
+
+def archive_batches(download_id: int, content: bytes | None, members: tuple[str, ...] = MEMBERS) -> Iterator[pa.RecordBatch]:
+    """Records of the chosen members after their header, in bounded batches, or one error row."""
     try:
         if not content:
             raise zipfile.BadZipFile("empty file")
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            names = set(archive.namelist())
-            missing = [m for m in MEMBERS if m not in names]
-            if missing:
-                yield _error(download_id, "missing member " + ", ".join(missing))
-                return
-            records = {m: list(csv.reader(io.StringIO(archive.read(m).decode(ENCODING), newline=""), delimiter=DELIMITER,
-                                          quotechar=QUOTE)) for m in members}
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        missing = [m for m in MEMBERS if m not in archive.namelist()]
+        if missing:
+            raise zipfile.BadZipFile("missing member " + ", ".join(missing))
+        for member in members:
+            for _ in _records(archive, member):
+                pass
     except Exception as exc:  # any unreadable archive becomes an error row
-        yield _error(download_id, f"{type(exc).__name__}: {exc}")
+        yield _batch(download_id, None, None, [None], f"{type(exc).__name__}: {exc}")
         return
     for member in members:
-        for row_no, fields in enumerate(records[member][1:], start=2):
-            yield {"download_id": download_id, "member": member, "row_no": row_no, "fields": fields,
-                   "ok": True, "error": None}
+        records, first = islice(_records(archive, member), 1, None), 2
+        while fields := list(islice(records, _BATCH_ROWS)):
+            yield _batch(download_id, member, first, fields)
+            first += len(fields)
+
+
+def archive_records(download_id: int, content: bytes | None, members: tuple[str, ...] = MEMBERS) -> Iterator[dict]:
+    """The same, one record at a time."""
+    for batch in archive_batches(download_id, content, members):
+        yield from batch.to_pylist()
 
 
 def _expand(batches: Iterator[pa.RecordBatch], members: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
-    pending: list[dict] = []
     for batch in batches:
-        ids = batch.column("download_id").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for download_id, content in zip(ids, contents):
-            for record in archive_records(download_id, content, members):
-                pending.append(record)
-                if len(pending) >= _BATCH_ROWS:
-                    yield pa.RecordBatch.from_pylist(pending, schema=_ARROW_SCHEMA)
-                    pending = []
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema=_ARROW_SCHEMA)
+        for download_id, content in zip(batch.column("download_id").to_pylist(), batch.column("content")):
+            yield from archive_batches(download_id, content.as_py(), members)
 
 
 def read_export_archives(downloads: DataFrame, members: tuple[str, ...] = MEMBERS) -> DataFrame:
@@ -124,8 +136,7 @@ def typed_records(records: DataFrame, member: str) -> DataFrame:
     accepted = F.size("fields") == len(layout)
     for _, valid in typed:
         accepted = accepted & valid
-    cols = [F.when(F.col("accepted"), value).alias(name) for (value, _), (name, _) in zip(typed, layout)]
     out = rows.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
-    casts = {name: ("bigint" if kind == "integer" else "string" if kind == "text" else kind) for name, kind in layout}
     return out.select("download_id", "row_no", "accepted",
-                      *[c.cast(casts[name]).alias(name) for c, (name, _) in zip(cols, layout)])
+                      *[F.when(F.col("accepted"), value).cast(_TYPES.get(kind, kind)).alias(name)
+                        for (value, _), (name, kind) in zip(typed, layout)])

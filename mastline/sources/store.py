@@ -39,13 +39,36 @@ def persist(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return read_written(df.sparkSession, path, df.schema)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, which only one caller ever can; false if it is there already."""
+    fs, hpath = _file_system(spark, path)
+    return not fs.exists(hpath) and fs.createNewFile(hpath)
+
+
+def empty_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files without content in a folder, which Spark's own readers pass over."""
+    fs, hpath = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile() and not s.getLen()]
+
+
+def written_batches(spark: SparkSession, path: str, column: str) -> list[int]:
+    """Numbers of the whole folders ``column=number`` under a path, smallest first."""
+    fs, hpath = _file_system(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    found = sorted(int(n.split("=")[1]) for n in names if n.startswith(f"{column}="))
+    return [n for n in found if exists(spark, join(path, f"{column}={n}", "_SUCCESS"))]
+
+
 def join(*parts: str) -> str:
     return os.path.join(*parts)

@@ -1,10 +1,12 @@
 """Streaming ingest of downloaded export files into staging.
 
 Each micro-batch (at most one file) is triaged, unzipped and parsed; accepted masts
-and antenna rows, rejected lines, the per-file outcome and the ledger import stamp
-are each written to a folder named by the batch id. A replayed batch overwrites its
-own folders, and the checkpoint makes a restart skip finished batches, so every
-file lands in staging exactly once.
+and antenna rows, rejected lines and the per-file outcome are each written to a folder
+named by the batch id. A replayed batch overwrites its own folders, and the checkpoint
+makes a restart skip finished batches, so every file lands in staging exactly once.
+
+The ledger is a stored table as well. A batch reads the ledger that the batch before it left,
+stamps it and writes its own; a replayed batch starts from that same ledger again.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastline.functions.departments import final_department, ledger_key
 from mastline.operators import ingest
 from mastline.operators.common import bounded_broadcast
 from mastline.sources import archives as arc
@@ -21,6 +24,7 @@ from mastline.sources import store
 from mastline.streaming.io import BATCH_COLUMN, run_to_end, stream_table
 
 SUPPORT_OUTPUT = [name for name, _ in arc.SUPPORT_FIELDS]
+LEDGER = "departements"
 RESULT_COLUMNS = ["download_id", "status", "archive", "departement", "dp_id", "n_supports", "n_antennes", "n_rejects"]
 
 
@@ -36,7 +40,7 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     files = ingest.deliveries(batch)
     records = store.persist(arc.read_export_archives(files.where(F.col("status") == "ok")),
                             _batch_path(root, "_records", batch_id), mode=store.REPLAY)
-    readable = records.where("ok").select("download_id").distinct().withColumn("_readable", F.lit(True))
+    corrupt = records.where("not ok").select("download_id", F.lit(True).alias("_corrupt"))
     names = files.select("download_id", "archive")
     masts = arc.typed_records(records, arc.SUPPORTS_MEMBER).join(names, "download_id")
     antennas = arc.typed_records(records, arc.ANTENNAS_MEMBER).join(names, "download_id")
@@ -60,32 +64,48 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
               .groupBy("download_id").agg(F.count_if(F.col("accepted") & (F.col("_m") == 1)).alias("n_supports"),
                                           F.count_if(F.col("accepted") & (F.col("_m") == 0)).alias("n_antennes"),
                                           F.count_if(~F.col("accepted")).alias("n_rejects")))
-    status = (F.when((F.col("status") == "ok") & F.col("_readable").isNull(), "corrupt").otherwise(F.col("status")))
+    status = F.when(F.col("_corrupt"), "corrupt").otherwise(F.col("status"))
     ok = status == "ok"
-    results = (files.select("download_id", "status", "archive").join(readable, "download_id", "left")
+    results = (files.select("download_id", "status", "archive").join(corrupt, "download_id", "left")
                .join(counts, "download_id", "left").join(labelled, "download_id", "left")
                .select("download_id", status.alias("status"), "archive",
                        F.when(ok, F.col("departement")).alias("departement"), F.when(ok, F.col("dp_id")).alias("dp_id"),
                        *[F.when(ok, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(c)
                          for c in ("n_supports", "n_antennes", "n_rejects")]))
     results = store.persist(results, _batch_path(root, "results", batch_id), mode=store.REPLAY)
-    stamps = results.where(F.col("dp_id").isNotNull()).select(
-        "dp_id", F.lit(loaded_at).cast("timestamp_ntz").alias("dp_date_import"))
-    store.write_table(stamps, _batch_path(root, "stamps", batch_id), mode=store.REPLAY)
+    final = ingest.delivery_labels(masts, final_department(F.lit(None).cast("string"))).join(files, "download_id")
+    before = staged_ledger(spark, departements, root, batch_id)
+    store.write_table(stamp_ledger(before, final, loaded_at), _batch_path(root, LEDGER, batch_id), mode=store.REPLAY)
+
+
+def stamp_ledger(ledger: DataFrame, deliveries: DataFrame, now: dt.datetime) -> DataFrame:
+    """Stamp the departments that deliveries (download_id, fetched_at, archive, departement) are labelled
+    with: the import time becomes ``now``, and the file name that of the delivery fetched last so far.
+    The ledger remembers which one that was in ``last_file``, so deliveries may come in any order."""
+    fetch = F.struct("fetched_at", "download_id")
+    newest = deliveries.groupBy(ledger_key("departement").alias("_key")).agg(
+        F.max(fetch).alias("_file"), F.max_by(F.struct("archive"), fetch).alias("_name"))
+    stamped, newer = F.col("_key").isNotNull(), F.col("last_file").isNull() | (F.col("_file") >= F.col("last_file"))
+    return ledger.join(newest, ledger_key("dp_numero") == F.col("_key"), "left").withColumns({
+        "dp_date_import": F.when(stamped, F.lit(now).cast("timestamp_ntz")).otherwise(F.col("dp_date_import")),
+        "dp_nom_fichier_zip": F.when(stamped & newer, F.col("_name.archive")).otherwise(F.col("dp_nom_fichier_zip")),
+        "last_file": F.when(stamped & newer, F.col("_file")).otherwise(F.col("last_file")),
+    }).select(*ledger.columns)
+
+
+def staged_ledger(spark: SparkSession, departements: DataFrame, root: str, before: int | None = None) -> DataFrame:
+    """The ledger as the newest batch left it, or the newest one ``before`` a batch; the given one before any."""
+    done = [i for i in store.written_batches(spark, store.join(root, LEDGER), BATCH_COLUMN) if before is None or i < before]
+    if done:
+        return spark.read.parquet(_batch_path(root, LEDGER, done[-1]))
+    return departements.withColumn("last_file", F.lit(None).cast("struct<fetched_at: timestamp_ntz, download_id: bigint>"))
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str, departements: DataFrame, root: str,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int = 1, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Run the ingest stream over everything available and return one row per download."""
     source = stream_table(spark, folder, "downloads", max_files_per_trigger)
-    query = (source.writeStream.foreachBatch(lambda b, i: process_batch(b, i, departements, root))
+    query = (source.writeStream.foreachBatch(lambda b, i: process_batch(b, i, departements, root, loaded_at))
              .option("checkpointLocation", store.join(root, "_checkpoint")).trigger(availableNow=True).start())
     run_to_end(query)
     return spark.read.parquet(store.join(root, "results")).select(*RESULT_COLUMNS)
-
-
-def staged_ledger(spark: SparkSession, departements: DataFrame, root: str) -> DataFrame:
-    """The ledger with dp_date_import stamped from every ingested batch."""
-    stamps = spark.read.parquet(store.join(root, "stamps")).groupBy("dp_id").agg(F.max("dp_date_import").alias("_ts"))
-    return departements.join(stamps, "dp_id", "left").withColumn(
-        "dp_date_import", F.coalesce("_ts", "dp_date_import")).drop("_ts")
