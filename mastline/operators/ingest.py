@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mastline.functions import mail
 from mastline.functions.departments import postal_prefix
-from mastline.operators.common import bounded_broadcast, distributed_running_sum
+from mastline.operators.common import bounded_broadcast, distributed_running_sum, fits_broadcast
 from mastline.session import work_root
 from mastline.sources import archives as arc
 from mastline.sources import store
@@ -37,7 +37,7 @@ def parsed(downloads: DataFrame, members: tuple[str, ...] = arc.MEMBERS) -> dict
     # and write the records so the typed views below neither unzip again nor read all columns.
     files, volume = d.agg(F.count(F.lit(1)), F.coalesce(F.sum("length"), F.lit(0))).first()
     tasks = max(1, min(files, max(spark.sparkContext.defaultParallelism, volume // TASK_BYTES)))
-    records = store.persist(arc.read_export_archives(d.repartition(tasks, "download_id"), members), work_root(spark, "records"))
+    records = store.persist(arc.read_export_archives(d.repartition(tasks), members), work_root(spark, "records"))
     files = d.select("download_id", "archive", "url", "fetched_at").join(records.where("not ok"), "download_id", "left_anti")
     names = files.select("download_id", "archive")
     return {
@@ -76,9 +76,13 @@ def new_antenna_rows(batch: DataFrame, first_id: int, loaded_at: dt.datetime) ->
     A record's id is its number in the file plus the largest numbers of all files before, so
     only one row per file is ever sorted and no record moves. Rejected records leave gaps."""
     rows = batch.where(F.col("accepted"))
-    tops = rows.groupBy("archive", "download_id").agg(F.max("row_no").alias("_top"))
-    offsets = distributed_running_sum(tops, ["archive", "download_id"], "_top", "_end").select(
-        "download_id", (F.col("_end") - F.col("_top")).alias("_offset"))
+    tops = store.persist(rows.groupBy("archive", "download_id").agg(F.max("row_no").alias("_top")), work_root(batch.sparkSession, "files"))
+    order = ["archive", "download_id"]
+    if fits_broadcast(tops):  # few enough files to add up in one task
+        ends = tops.withColumn("_end", F.sum("_top").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    else:
+        ends = distributed_running_sum(tops, order, "_top", "_end")
+    offsets = ends.select("download_id", (F.col("_end") - F.col("_top")).alias("_offset"))
     return rows.join(bounded_broadcast(offsets), "download_id").select(
         (F.lit(first_id) + F.col("_offset") + F.col("row_no") - 1).cast("bigint").alias("antenne_id"),
         "support_id", "numero_station", "exploitant", "type_antenne", "numero_antenne", "dimension", "directivite",

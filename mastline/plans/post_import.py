@@ -69,9 +69,5 @@ def post_import(tables: dict[str, DataFrame], root: str, purge_first: bool = Fal
     ledger = (tables["departements"].drop("dp_nbr_supports", "dp_nbr_antennes")
               .join(totals.drop("dp_numero"), "dp_id", "left"))
 
-    return PostImportResult(
-        matrix=store.persist(matrix, store.join(root, "supports_antennes")),
-        supports=store.persist(supports, store.join(root, "supports")),
-        antennes=store.persist(antennes, store.join(root, "antennes")),
-        departements=store.persist(ledger, store.join(root, "departements")),
-    )
+    written = store.persist_all({"supports_antennes": matrix, "supports": supports, "antennes": antennes, "departements": ledger}, root)
+    return PostImportResult(written["supports_antennes"], written["supports"], written["antennes"], written["departements"])

@@ -10,8 +10,10 @@ a lost executor recomputes from the written files, not from the raw inputs.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 
 CODEC = "zstd"
 # Write mode of a stream batch that replaces the output of its own uncommitted attempt.
@@ -39,6 +41,16 @@ def persist(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     return read_written(df.sparkSession, path, df.schema)
 
 
+def persist_all(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write tables that don't depend on each other under ``root``, all at a time, and return the written
+    copies. Planning and small stages of one then fill the gaps of the others. If one fails, so does the call."""
+    session = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(len(tables)) as pool:
+        # Each thread inherits the caller's job group and local properties.
+        writes = {name: pool.submit(inheritable_thread_target(session)(persist), df, join(root, name)) for name, df in tables.items()}
+        return {name: written.result() for name, written in writes.items()}
+
+
 def _file_system(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
