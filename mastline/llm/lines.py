@@ -15,6 +15,13 @@ RATIO = 0.01
 FEWEST_PAGES = 5
 
 
+WHITE = " \t\r\x0b\x0c"
+
+
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(WHITE))
+
+
 def _line_key(line: Column) -> Column:
     return F.xxhash64(line, F.length(line))
 
@@ -42,7 +49,7 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, fewe
     has lines, divided by ``ratio``.
     """
     work = work_root(pages.sparkSession, "lines")
-    lines = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), lambda s: F.trim(s)), lambda s: s != ""))
+    lines = F.array_distinct(F.filter(F.transform(F.split(text, "\n"), _trimmed), lambda s: s != ""))
     pages = persist(pages.where(F.col(text).isNotNull()).select(
         F.col(host).alias("host"), F.xxhash64(text, F.length(text)).alias("page"),
         F.transform(lines, lambda s: F.struct(_line_key(s).alias("key"), F.length(s).alias("size"))).alias("lines")), f"{work}/pages")
@@ -71,7 +78,7 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: flo
     # Joined by host only while they are few; a page's text moves only beyond that.
     joined = pages.join(bounded_broadcast(known), pages[host].eqNullSafe(F.col("_host")), "left")
     lines = F.split(text, "\n")
-    kept = F.filter(lines, lambda s: ~F.array_contains("_drop", _line_key(F.trim(s))))
+    kept = F.filter(lines, lambda s: ~F.array_contains("_drop", _line_key(_trimmed(s))))
     cleaned = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
     dropped = F.when(F.col("_drop").isNull() | F.col(text).isNull(), 0).otherwise(F.size(lines) - F.size(kept))
     return joined.select(*[cleaned.alias(c) if c == text else pages[c] for c in pages.columns], dropped.alias("n_dropped"))

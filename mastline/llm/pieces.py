@@ -5,12 +5,14 @@ Texts repeat the same few words over and over, so the tokenizer operators encode
 distinct piece once per worker and look the others up. A piece boundary is described by a
 256 x 256 table of neighbouring bytes; every caller fills it with pairs between which its
 tokenizer can never join characters, so that pieces can be encoded one by one.
-Pieces are identified by a 64-bit polynomial hash of their bytes.
+Pieces are identified by a 64-bit hash of their bytes: a polynomial one, which numpy works out for
+all of them at once, or a digest for long ones, among which regular texts make polynomials collide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,9 @@ WINDOW = 1 << 19
 # Distinct pieces one worker remembers; later ones are encoded again when they recur.
 REMEMBERED = 1_200_000
 
+# Longest pieces with a polynomial hash. Modulo a power of two, it gives some pairs of texts of a
+# thousand letters the same value, whatever its base.
+SHORT = 128
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -67,7 +72,10 @@ def hash_spans(buf: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     sums = np.empty(len(buf) + 1, np.uint64)
     sums[0] = 0
     np.cumsum((buf.astype(np.uint64) + np.uint64(1)) * powers[:len(buf)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    for i in np.flatnonzero(ends - starts > SHORT).tolist():
+        hashes[i] = int.from_bytes(blake2b(buf[starts[i]:ends[i]].tobytes(), digest_size=8).digest(), "little")
+    return hashes
 
 
 def mix(h: np.ndarray) -> np.ndarray:

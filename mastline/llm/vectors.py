@@ -24,6 +24,7 @@ SIMILAR = 0.9
 BLOCK = 8192  # vectors in a block: a task holds two blocks
 LEAF = 512  # vectors compared at once
 GRID_AXES = 6
+ROUNDING = 1e-15  # cosines this close to the limit are equal to it
 AXES_SAMPLE = 20_000  # vectors the axes are fitted on at most; they decide speed, not results
 
 
@@ -43,7 +44,8 @@ def principal_axes(sample: np.ndarray) -> np.ndarray:
 
 
 def block_links(a: np.ndarray, b: np.ndarray | None, similar: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of linked pairs between two matrices, or inside ``a``, by recursive halving."""
+    """Row numbers of pairs that may be linked between two matrices, or inside ``a``, by recursive halving.
+    Turning vectors onto other axes rounds them, so pairs just below the limit come along."""
     same, b = b is None, a if b is None else b
     far = 2 - 2 * similar + 1e-9
     todo = [(0, len(a), 0, len(b))]
@@ -59,7 +61,7 @@ def block_links(a: np.ndarray, b: np.ndarray | None, similar: float) -> Iterator
             h, v = (i + j) // 2, (k + m) // 2
             todo += [(i, h, k, v), (i, h, v, m), (h, j, k, v), (h, j, v, m)]
             continue
-        left, right = np.nonzero(x @ y.T >= similar)
+        left, right = np.nonzero(x @ y.T >= similar - 1e-9)
         left, right = left + i, right + k
         if same:
             left, right = left[left < right], right[left < right]
@@ -128,10 +130,13 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
         two = table["block"][0].as_py() != table["other"][0].as_py()
         left = np.flatnonzero(side == table["block"][0].as_py())
         right = np.flatnonzero(side == table["other"][0].as_py())
-        turned = matrix(table["v"].combine_chunks(), width) @ axes
+        unit = matrix(table["v"].combine_chunks(), width)
+        turned = unit @ axes
         n, links, tree = table["n"].to_numpy(), np.zeros(len(side), np.int64), [np.zeros((2, 0), np.int64)]
         for i, j in block_links(turned[left], turned[right] if two else None, similar):
             i, j = left[i], right[j]
+            linked = np.concatenate([np.einsum("ij,ij->i", unit[i[k:k + BLOCK]], unit[j[k:k + BLOCK]]) for k in range(0, len(i), BLOCK)]) >= similar - ROUNDING
+            i, j = i[linked], j[linked]
             links += np.bincount(i, n[j], len(side)).astype(np.int64) + np.bincount(j, n[i], len(side)).astype(np.int64)
             used, codes = np.unique(np.concatenate((i, j)), return_inverse=True)
             root = forest(codes[:len(i)], codes[len(i):], len(used))

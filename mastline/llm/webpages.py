@@ -52,6 +52,10 @@ masthead topbar footer comment comments respond replies disqus login signin sign
 share sharing social related recommended recommendations pagination pager copyright contentinfo complementary""".split())
 # Those that hold for an article too: it isn't the page's own.
 OTHER_ARTICLES = frozenset("comment comments related recommended sponsored".split())
+# Words that say where or how such a part is shown. A name with any other word, such as "related-work", is the article's.
+PLACES = frozenset("""area bar block body bottom box btn button buttons container content global group header icons inner item items left
+link links list main mobile module outer page panel post primary right row secondary section site slot small text title top unit
+wrap wrapper""".split())
 # First words of names that tell what else a page or layout has, such as "with-sidebar".
 LAYOUT = frozenset("has with without no".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -88,14 +92,17 @@ def _marks(tag: str, attributes: str) -> tuple[str, bool, bool, int]:
     article text, and whether its names announce another part (1) or other articles (-1)."""
     found = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes else {}
     classes = found.get("class", "").split()
-    names = [[w.lower() for w in NAME_PART.findall(n)] for n in (*classes, *found.get("id", "").split(), *found.get("role", "").split())]
-    words = {w for name in names if name and name[0] not in LAYOUT for w in name}
+    # Sites make the ids of headings and paragraphs from their words.
+    own = [] if tag in HEADINGS or tag == "p" else found.get("id", "").split()
+    names = [[w.lower() for w in NAME_PART.findall(n) if len(w) > 1] for n in (*classes, *own, *found.get("role", "").split())]
+    words = {w for name in names if name and name[0] not in LAYOUT and OTHER_PARTS.union(PLACES).issuperset(name) for w in name}
     main = tag in ("article", "main") or found.get("role") in ("main", "article") or "articlebody" in found.get("itemprop", "").lower()
     hidden = bool(attributes) and ("hidden" in found or "hidden" in ATTRIBUTE.sub(" ", attributes).lower().replace("/", " ").split()
                                    or "hidden" in classes or re.search(r"display\s*:\s*none", found.get("style", ""), re.I) is not None)
     whole = tag in ("html", "body")
     part = 0 if whole else -1 if words & OTHER_ARTICLES else 1 if words & OTHER_PARTS and not main else 0
-    return ".".join([tag, *sorted(c.lower() for c in classes)]), main, tag in OUTSIDE or hidden and not whole, part
+    # Names that number the pages' elements are one name.
+    return ".".join([tag, *sorted({re.sub(r"\d+", "", c.lower()) for c in classes})]), main, tag in OUTSIDE or hidden and not whole, part
 
 
 def blocks(page: str) -> Iterator[Block]:

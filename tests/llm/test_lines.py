@@ -1,14 +1,14 @@
 import random
 from collections import Counter, defaultdict
 
-from mastline.llm.lines import document_lines, drop_boilerplate
+from mastline.llm.lines import WHITE, document_lines, drop_boilerplate
 
 
 def brute_force(rows, ratio=0.01, fewest=5):
     pages = defaultdict(dict)
     for _, host, text in rows:
         if text is not None:
-            pages[host][text] = {s.strip(" ") for s in text.split("\n")} - {""}
+            pages[host][text] = {s.strip(WHITE) for s in text.split("\n")} - {""}
 
     def frequent(pages):
         holding = Counter((h, s) for h, texts in pages.items() for lines in texts.values() for s in lines)
@@ -17,7 +17,7 @@ def brute_force(rows, ratio=0.01, fewest=5):
     often, size = frequent(pages), lambda lines: sum(map(len, lines))
     drop = frequent({h: {t: lines for t, lines in texts.items() if 2 * size(s for s in lines if (h, s) in often) <= size(lines)}
                      for h, texts in pages.items()})
-    keep = lambda host, text: [s for s in text.split("\n") if (host, s.strip(" ")) not in drop]
+    keep = lambda host, text: [s for s in text.split("\n") if (host, s.strip(WHITE)) not in drop]
     return sorted((i, None if t is None else "\n".join(keep(h, t)), 0 if t is None else len(t.split("\n")) - len(keep(h, t)))
                   for i, h, t in rows)
 
@@ -26,7 +26,7 @@ def test_equals_brute_force(spark):
     rng, rows = random.Random(1), []
     for i in range(600):
         lines = [f"line {rng.randint(0, 4000)}" for _ in range(rng.randint(1, 6))]
-        lines += [s for s, p in (("© site", .5), ("  menu  ", .15), ("rare", .03), ("", .3)) if rng.random() < p]
+        lines += [s for s, p in (("© site", .5), ("  menu  ", .15), ("\tmenu\r", .05), ("rare", .03), ("", .3)) if rng.random() < p]
         rng.shuffle(lines)
         rows.append((i, rng.choice(["a", "a", "b", None]), "\n".join(lines)))
     rows += [(700 + i, "a", "copied page\nwith two lines") for i in range(200)]

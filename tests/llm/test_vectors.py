@@ -1,3 +1,5 @@
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -44,3 +46,14 @@ def test_embeddings(spark, sf001):
     rows = spark.read.parquet(sf001 + "/embeddings.parquet").select("vec_id", "embedding").collect()
     want = brute_force([tuple(r) for r in rows])
     assert {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates(spark, sf001).collect()} == want
+
+
+def test_links_at_exactly_the_limit(spark):
+    """Vectors of whole numbers whose cosine is 9/10, in every order of their components."""
+    rows = []
+    for n, order in enumerate(sorted(set(permutations((9, 3, 3, 1))))):
+        rows += [(2 * n, [float(x) for x in order]), (2 * n + 1, [float(x == 9) for x in order])]
+    found = {r.vec_id: r.n_links for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    x = np.array([v for _, v in rows])
+    exact = (10 * (x @ x.T)) ** 2 >= 81 * np.outer((x * x).sum(1), (x * x).sum(1))
+    assert found == {i: int(n) - 1 for (i, _), n in zip(rows, exact.sum(1))}

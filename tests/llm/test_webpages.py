@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from mastline.llm.webpages import TEXTS, Slot, add_counts, align, blocks, extract_pages, fold, main_text, page_texts
+from mastline.llm.webpages import TEXTS, Slot, add_counts, align, blocks, extract_pages, fold, main_text, page_texts, page_wrapper
 
 ARTICLE = """<!doctype html><html><head><title>no</title><style>p{}</style></head><body class="has-sidebar">
 <header class="site"><a href="/">Site</a></header><div id="cookieNotice">We use cookies</div>
@@ -101,6 +101,24 @@ def test_copies_and_article_headings_keep_their_text(spark):
     assert got == [f"Abstract\n{i}" for i in range(8)]
 
 
+@pytest.mark.parametrize("part", ['<h2 id="related-work">Kept</h2>', '<h2 id="search">Kept</h2>', '<p class="social-history">Kept</p>',
+                                  '<p id="comments">Kept</p>', '<section id="comments-on-plato">Kept</section>'])
+def test_article_parts_named_after_their_words(part):
+    assert main_text(f"<article><p>Text</p>{part}</article>", None, None) == "Text\nKept"
+
+
+@pytest.mark.parametrize("name", ["ad-300x250", "site-footer", "cookieNotice", "share-buttons", "related", "sidebar_left"])
+def test_whole_names_of_other_parts(name):
+    assert main_text(f"<article><p>Text</p><div class='{name}'>Other</div></article>", None, None) == "Text"
+
+
+def test_numbered_names_share_a_wrapper():
+    wrapper = []
+    for i in range(1000):
+        wrapper = align(wrapper, page_wrapper(f"<div class='post-{i} t'><p>Text {i}</p></div><div class=z>Foot</div>"))
+    assert len(wrapper) == 2 and wrapper[0].pages == 1000
+
+
 def test_empty_table(spark):
     assert extract_pages(spark.createDataFrame([], "url string, html string")).count() == 0
 
