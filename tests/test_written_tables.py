@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mastline.functions.mail import EXPORT_SUBJECT, LINK_PREFIX, attachment_filename
 from mastline.functions.replies import outcome
 from mastline.jobs import departments, ingest, ledger, mail, quality
-from mastline.jobs.quality import scaled_bounds
+from mastline.operators.gates import scaled_bounds
 from mastline.plans.cycle import run_cycle
 from mastline.session import checkpoint_dir
 from mastline.sources.archives import archive_records
