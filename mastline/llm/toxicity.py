@@ -2,15 +2,17 @@
 
 Each word carries the log of how much likelier it is in toxic than in clean documents. Ordinary
 words cost a little and telling ones gain a lot, so a linear-time scan yields every run of words
-whose sum can't be raised by moving its ends. By chance alone the best run of a clean text grows
-with the log of its length (the extreme-value law of such sums), so a document's probability is a
-logistic function of the logs of its best run and its length.
+whose sum can't be raised by moving its ends. Clean texts hold such runs too: in the number that chance
+gives, which grows with their length and falls exponentially with the sum (the extreme-value law of
+such sums). Its two parameters are fitted on the clean documents, and only runs count of which a clean text
+of the same length holds less than one on average. Their sums are added up, and a logistic function of the logs of
+this total and the length gives the probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastline.llm.pieces import mix, slices, word_hashes
+from mastline.session import work_root
+from mastline.sources.store import persist
 from mastline.sources.tables import table_path
 
 # Labelled rows a model is fitted on at most, the first in order of a hash of their ids.
@@ -30,18 +34,23 @@ PRIOR = 10.0
 SIGNIFICANT = 3.0
 # Log-odds from which a token counts as telling; weaker ones only add up to noise in long texts.
 TELLING = 1.5
-# Runs expected at most in a clean text of the same length for a passage to be reported.
-EXPECTED = 0.05
+# Runs expected at most in a clean text of the same length for a run to count, and for it to be reported.
+COUNTED, REPORTED = 1.0, 0.05
 DECISION = 0.3
 
 
 @dataclass
 class ToxicityModel:
-    """Sorted token hashes with their log-odds, the cost of other words, and the calibration."""
+    """Sorted token hashes with their log-odds, the cost of other words, and the calibration.
+
+    A clean text has ``rate`` runs of at least TELLING for each word, and those of a higher sum are rarer
+    by a factor of e for each 1 / ``decay``."""
 
     tokens: np.ndarray
     odds: np.ndarray
     other: float
+    rate: float = 1.0
+    decay: float = 1.0
     weights: tuple[float, float, float] = (0.0, 1.0, -1.0)
 
     def word_scores(self, levels: list[np.ndarray]) -> np.ndarray:
@@ -54,9 +63,13 @@ class ToxicityModel:
                 scores[known] = self.odds[at[known]]
         return scores
 
-    def probability(self, best: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-        base, of_best, of_length = self.weights
-        return 1 / (1 + np.exp(-(base + of_best * np.log1p(best) + of_length * np.log1p(n_words))))
+    def expected(self, run: float, n_words: int) -> float:
+        """Runs of at least this sum that a clean text of this length holds on average."""
+        return self.rate * n_words * float(np.exp(-self.decay * (run - TELLING)))
+
+    def probability(self, total: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        base, of_total, of_length = self.weights
+        return 1 / (1 + np.exp(-(base + of_total * np.log1p(total) + of_length * np.log1p(n_words))))
 
 
 def token_levels(column: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
@@ -122,7 +135,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     toxic, clean = n.get(1, 0), n.get(0, 0)
     if not toxic or not clean:
         share = np.clip(toxic / max(1, toxic + clean), 1e-6, 1 - 1e-6)
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, (float(np.log(share / (1 - share))), 0.0, 0.0))
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0, weights=(float(np.log(share / (1 - share))), 0.0, 0.0))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Documents of each kind that hold a token; one row per token and 8 MB of text."""
@@ -164,10 +177,25 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def calibrate(model: ToxicityModel, known: DataFrame) -> ToxicityModel:
-    """Fit the logistic law on the labelled documents, gathered in cells of (best run, log length)."""
-    cells = (with_passages(known, model, "text")
-             .groupBy(F.round(F.col("_best") * 2).alias("s"), F.round(F.log1p("_words")).alias("l"))
-             .agg(F.avg("_best"), F.avg(F.log1p("_words")), F.count(F.lit(1)), F.sum("_toxic")).toPandas().to_numpy(float))
+    """Fit the law of clean runs on the clean labelled documents, and the logistic function on all."""
+    shared = known.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<words: long, runs: array<double>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        rows = [{"words": n, "runs": [s for _, _, s in runs]} for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t")
+                for n, runs in passages(shared.value, part.column(0))]
+        return pa.array(rows, pa.struct([("words", pa.int64()), ("runs", pa.list_(pa.float64()))]))
+
+    found = persist(known.select(scan("text").alias("f"), "_toxic").select("f.*", "_toxic"), work_root(known.sparkSession, "runs"))
+    above = F.transform("runs", lambda s: F.greatest(s - TELLING, F.lit(0.0)))
+    add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    n_words, n_runs, excess = found.where("_toxic = 0").agg(F.sum("words"), F.sum(F.size("runs")), F.sum(add(above))).first()
+    model = replace(model, rate=(n_runs + 1) / max(n_words, 1), decay=(n_runs + 1) / (excess + 1))
+    # The sum from which a run counts, by the text's length.
+    least = F.log(F.greatest(F.col("words"), F.lit(1)) * model.rate / COUNTED) / model.decay + TELLING
+    counted = found.withColumn("_least", least).select(add(F.filter("runs", lambda s: s >= F.col("_least"))).alias("total"), F.log1p("words").alias("length"), "_toxic")
+    cells = (counted.groupBy(F.round(F.col("total") * 2), F.round("length"))
+             .agg(F.avg("total"), F.avg("length"), F.count(F.lit(1)), F.sum("_toxic")).toPandas().to_numpy(float))
     x = np.column_stack((np.ones(len(cells)), np.log1p(cells[:, 2]), cells[:, 3]))
     n, toxic, ridge = cells[:, 4], cells[:, 5], np.diag([1e-3, 0.05, 0.05])
 
@@ -184,33 +212,13 @@ def calibrate(model: ToxicityModel, known: DataFrame) -> ToxicityModel:
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
-    return ToxicityModel(model.tokens, model.odds, model.other, tuple(w.tolist()))
+    return replace(model, weights=tuple(w.tolist()))
 
 
-_FOUND = pa.struct([("words", pa.int64()), ("best", pa.float64()), ("score", pa.float64()), ("spans", pa.list_(pa.struct(
+_FOUND = pa.struct([("score", pa.float64()), ("spans", pa.list_(pa.struct(
     [("first", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
 
-def with_passages(docs: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("struct<words: long, best: double, score: double, spans: array<struct<first: int, end: int, score: double>>>")
-    def scan(texts: pa.Array) -> pa.Array:
-        out = []
-        for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t"):
-            rows = list(passages(shared.value, part.column(0)))
-            words = np.array([n for n, _ in rows])
-            best = np.array([max((s for _, _, s in runs), default=0.0) for _, runs in rows])
-            for n, b, p, (_, runs) in zip(words.tolist(), best.tolist(), shared.value.probability(best, words).tolist(), rows):
-                out.append({"words": n, "best": b, "score": p, "spans": [
-                    {"first": i, "end": j, "score": s} for i, j, s in runs if n * np.exp(-s) <= EXPECTED]})
-        return pa.array(out, _FOUND)
-
-    return docs.withColumn("_found", scan(F.col(text))).select(
-        *docs.columns, F.col("_found.words").alias("_words"), F.col("_found.best").alias("_best"),
-        F.col("_found.score").alias("_score"), F.col("_found.spans").alias("_spans"))
-
-
 def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """Append toxicity (0 to 1) and toxic_spans (first word, end and score of every passage
     that a clean text of this length would hardly hold) to every document.
@@ -219,8 +227,21 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> D
     Existing columns with these names are replaced.
     """
     kept = [c for c in docs.columns if c not in ("toxicity", "toxic_spans")]
-    return with_passages(docs, model, text).select(
-        *kept, F.col("_score").alias("toxicity"), F.col("_spans").alias("toxic_spans"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<score: double, spans: array<struct<first: int, end: int, score: double>>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t"):
+            rows = [(n, [(i, j, s, shared.value.expected(s, n)) for i, j, s in runs]) for n, runs in passages(shared.value, part.column(0))]
+            totals = np.array([sum(s for _, _, s, e in runs if e <= COUNTED) for _, runs in rows], float)
+            scores = shared.value.probability(totals, np.array([n for n, _ in rows]))
+            for p, (_, runs) in zip(scores.tolist(), rows):
+                out.append({"score": p, "spans": [{"first": i, "end": j, "score": s} for i, j, s, e in runs if e <= REPORTED]})
+        return pa.array(out, _FOUND)
+
+    return docs.withColumn("_found", scan(F.col(text))).select(
+        *kept, F.col("_found.score").alias("toxicity"), F.col("_found.spans").alias("toxic_spans"))
 
 
 def held_out(key: str = "doc_id") -> Column:
