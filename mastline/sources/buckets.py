@@ -1,7 +1,8 @@
 """Staged tables dealt into buckets by mast.
 
 Everything about a mast, its rows and its antennas', then lies in files of one number. Counting antennas and
-joining them with masts needs no shuffle, however often it is done.
+joining them with masts needs no shuffle, however often it is done. A mast that holds a large share of all
+antennas makes its bucket as large, so this suits registers whose masts are alike.
 """
 
 from __future__ import annotations
