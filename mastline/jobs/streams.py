@@ -47,7 +47,7 @@ def stream_department_counts(spark: SparkSession, folder: str, root: str | None
     rows = stream_table(spark, folder, "supports").select("support_id", final_department().alias("departement"))
     counts = rows.dropDuplicates(["departement", "support_id"]).groupBy("departement").agg(
         F.count(F.lit(1)).alias("n_masts"))
-    update_aggregate(counts, store.join(root, "counts"), store.join(root, "_checkpoint"))
+    update_aggregate(counts, store.join(root, "counts"), store.join(root, "_checkpoint"), ["departement"])
     return latest_state(spark, store.join(root, "counts"), ["departement"])
 
 
@@ -57,7 +57,7 @@ def stream_load_rate(spark: SparkSession, folder: str, root: str | None = None)
     rows = stream_table(spark, folder, "antennes")
     per_archive = rows.groupBy(F.window("ajout", "1 hour").start.alias("window_start"), "archive").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    update_aggregate(per_archive, store.join(root, "per_archive"), store.join(root, "_checkpoint"))
+    update_aggregate(per_archive, store.join(root, "per_archive"), store.join(root, "_checkpoint"), ["window_start", "archive"])
     state = latest_state(spark, store.join(root, "per_archive"), ["window_start", "archive"])
     return state.groupBy("window_start").agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
                                              F.count_distinct("archive").alias("n_archives"))
@@ -75,7 +75,7 @@ def stream_matrix_counts(spark: SparkSession, folder: str, root: str | None = No
     classified = with_operator(rows, t["frequences"], operators).where(F.col("op").isNotNull())
     counts = classified.groupBy("support_id", "op").agg(
         F.count_if(~F.col("pending")).alias("live"), F.count_if(F.col("pending")).alias("pending"))
-    update_aggregate(counts, store.join(root, "counts"), store.join(root, "_checkpoint"))
+    update_aggregate(counts, store.join(root, "counts"), store.join(root, "_checkpoint"), ["support_id", "op"])
     state = latest_state(spark, store.join(root, "counts"), ["support_id", "op"]).join(
         t["supports"].select("support_id").distinct(), "support_id", "left_semi")
     return state.select("support_id", operator_name(F.col("op"), operators).alias("exploitant"), "live", "pending")

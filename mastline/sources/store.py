@@ -62,6 +62,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file, not a folder."""
+    fs, hpath = _file_system(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def claim(spark: SparkSession, path: str) -> bool:
     """Create an empty file, which only one caller ever can; false if it is there already."""
     fs, hpath = _file_system(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from mastline.jobs import streams as jobs
 from mastline.sources.tables import read_tables
 from mastline.streaming import ingest as stream_ingest
+from mastline.streaming.io import fold_batches, latest_state, upsert_by_batch
 from tests.compare import assert_same
 from tests.test_matrix_jobs import recovery_is_ambiguous
 
@@ -54,3 +55,26 @@ def test_archive_ingest_restart_and_replay(spark, sf001, scratch):
     stamped = stream_ingest.staged_ledger(spark, ledger, scratch)
     assert stamped.where(F.col("dp_id").isin([r.dp_id for r in ok if r.dp_id])).where(
         F.col("dp_date_import").isNull()).count() == 0
+
+
+def test_old_batches_are_folded_into_one_state(spark, scratch):
+    path = os.path.join(scratch, "counts")
+    write, want = upsert_by_batch(path), {}
+    for batch in range(9):
+        rows = [(k, batch * 10 + k) for k in range(5) if (k + batch) % 3]
+        write(spark.createDataFrame(rows, "k int, n int"), batch)
+        want |= dict(rows)
+        fold_batches(spark, path, ["k"], most=3)
+        assert dict(map(tuple, latest_state(spark, path, ["k"]).collect())) == want
+        write(spark.createDataFrame(rows, "k int, n int"), batch)  # a replay
+    assert dict(map(tuple, latest_state(spark, path, ["k"]).collect())) == want
+    assert len(latest_state(spark, path, ["k"]).inputFiles()) < 9 * 4
+    assert len(os.listdir(path + "_folded")) == 2
+
+
+def test_streams_read_tables_kept_as_folders(spark, sf001, scratch):
+    replies = read_tables(spark, sf001, "replies")["replies"]
+    for name in ("replies", "replies.parquet"):
+        folder = os.path.join(scratch, name + "_input")
+        replies.repartition(3).write.parquet(os.path.join(folder, name))
+        assert jobs.stream_export_log(spark, folder, os.path.join(scratch, name + "_out")).count() == jobs.stream_export_log(spark, sf001).count()
