@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from mastline.functions.replies import outcome
 from mastline.functions.times import parse_stamp
 from mastline.operators import ledger as ops
-from mastline.operators.ledger import append_export_log
 from mastline.session import work_root
 from mastline.sources import store
 from mastline.sources.tables import SCHEMAS, read_tables
@@ -99,7 +98,7 @@ def log_export_requests(spark: SparkSession, folder: str, root: str | None = Non
     earlier run, its log is continued and replies it already holds are not logged again."""
     t = read_tables(spark, folder, "replies")
     log_path = store.join(root or work_root(spark, "log_export_requests"), "export")
-    return append_export_log(spark, log_path, ops.export_log_rows(t["replies"]))
+    return ops.append_export_log(spark, log_path, ops.export_log_rows(t["replies"]))
 
 
 def export_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +123,7 @@ def export_request_round(spark: SparkSession, folder: str) -> DataFrame:
     """Request round: log successful replies, stamp request times, rank the next departments."""
     t = read_tables(spark, folder, "departements", "replies")
     root = work_root(spark, "export_request_round")
-    append_export_log(spark, store.join(root, "export"), ops.export_log_rows(t["replies"]))
+    ops.append_export_log(spark, store.join(root, "export"), ops.export_log_rows(t["replies"]))
     stamped = ops.request_round(t["departements"], t["replies"])
     written = store.persist(stamped, store.join(root, "departements"))
     return written.select("dp_id", "dp_numero", "dp_date_demande_export", "requested", "next_rank")
