@@ -2,14 +2,14 @@
 
 Both sides are fingerprinted by winnowing: of every GUARANTEE - GRAM + 1 consecutive word
 5-grams the smallest hash is kept, so two texts that share at least GUARANTEE words in a row
-share a fingerprint. Documents look their fingerprints up among the items' and every match is
-extended word by word to the full shared passage. Items shorter than a window count only as a
-whole; for these, every gram of their length is kept.
+share a fingerprint. Documents look their fingerprints up among the items', and every match is
+extended to all shared runs of GUARANTEE words around it. Items shorter than that count only as
+a whole; for these, every gram of their length is kept.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,78 +27,109 @@ GRAM = 5
 ITEM_BYTES = 1 << 26
 
 
+def gram_hashes(words: np.ndarray, starts: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` words from each start on."""
+    hashes = words[starts]
+    for j in range(1, gram):
+        hashes = hashes * np.uint64(0x100000001B3) + words[starts + j]
+    return mix(hashes)
+
+
+def whole_grams(starts: np.ndarray, offsets: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those starts whose ``gram`` words lie in one text, and that text."""
+    text = np.searchsorted(offsets, starts, "right") - 1
+    whole = starts + gram <= offsets[np.minimum(text + 1, len(offsets) - 1)]
+    return starts[whole], text[whole]
+
+
 def fingerprints(words: np.ndarray, offsets: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the grams that are smallest in some run of ``window`` grams."""
     n = len(words) - gram + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = words[:n].copy()
-    for j in range(1, gram):
-        hashes = hashes * np.uint64(0x100000001B3) + words[j:j + n]
-    hashes = mix(hashes)
-    inside = np.ones(n, bool)
-    for j in range(1, gram):  # grams that would run over the end of a text
-        over = offsets[1:-1] - j
-        inside[over[(over >= 0) & (over < n)]] = False
-    hashes[~inside] = np.iinfo(np.uint64).max
+    at, _ = whole_grams(np.arange(n), offsets, gram)
     if window == 1:
-        at = np.flatnonzero(inside)
-        return at, hashes[at]
-    padded = np.concatenate((hashes, np.full(window - 1, np.iinfo(np.uint64).max, np.uint64)))
+        return at, gram_hashes(words, at, gram)
+    padded = np.full(n + window - 1, np.iinfo(np.uint64).max, np.uint64)
+    padded[at] = gram_hashes(words, at, gram)
     least = padded[:n].copy()
     for j in range(1, window):
         np.minimum(least, padded[j:j + n], out=least)
-    kept = hashes == least
+    kept = padded[:n] == least
     for j in range(1, window):
-        kept[j:] |= hashes[j:] == least[:-j]
-    at = np.flatnonzero(kept & inside)
-    return at, hashes[at]
+        kept[j:] |= padded[j:n] == least[:-j]
+    at = at[kept[at]]
+    return at, padded[at]
+
+
+@dataclass
+class Passages:
+    """What the items of one length hold: sorted fingerprints, and the hash and item of every window."""
+
+    length: int  # words in a window
+    gram: int
+    window: int  # grams in a window
+    known: np.ndarray
+    hashes: np.ndarray
+    items: np.ndarray
+
+
+def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its count says."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(int(counts.sum()))
 
 
 @dataclass
 class ItemIndex:
-    """Words of a block of items and, for each gram size, their sorted fingerprints."""
+    """Fingerprints and windows of a block of items."""
 
     ids: list[str]
-    words: np.ndarray
-    offsets: np.ndarray
-    grams: list[tuple[int, int, np.ndarray, np.ndarray]] = field(default_factory=list)
+    passages: list[Passages]
 
     @staticmethod
     def build(ids: list[str], texts: list[str | None]) -> ItemIndex:
         words, offsets = word_hashes(pa.array(texts, pa.large_string()))
-        index, sizes = ItemIndex(ids, words, offsets), np.diff(offsets)
-        for size in sorted({min(int(s), GUARANTEE) for s in sizes if s}):
-            gram, window = (GRAM, GUARANTEE - GRAM + 1) if size == GUARANTEE else (size, 1)
-            at, hashes = fingerprints(words, offsets, gram, window)
-            own = np.minimum(sizes, GUARANTEE)[np.searchsorted(offsets, at, "right") - 1] == size
-            order = np.argsort(hashes[own], kind="stable")
-            index.grams.append((gram, window, hashes[own][order], at[own][order]))
+        lengths, index = np.minimum(np.diff(offsets), GUARANTEE), ItemIndex(ids, [])
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            gram, window = (GRAM, GUARANTEE - GRAM + 1) if length == GUARANTEE else (length, 1)
+            at, known = fingerprints(words, offsets, gram, window)
+            known = np.unique(known[lengths[np.searchsorted(offsets, at, "right") - 1] == length])
+            starts, item = whole_grams(np.arange(len(words)), offsets, length)
+            starts, item = starts[lengths[item] == length], item[lengths[item] == length]
+            hashes = gram_hashes(words, starts, length)
+            order = np.lexsort((item, hashes))
+            hashes, item = hashes[order], item[order].astype(np.int32)
+            new = np.ones(len(item), bool)  # a window that an item repeats is kept once
+            new[1:] = (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1])
+            index.passages.append(Passages(length, gram, window, known, hashes[new], item[new]))
         return index
 
-    def passages(self, words: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """(text, first word, end, item) of every shared passage; words count from the text's start."""
-        pairs = []
-        for gram, window, known, places in self.grams:
-            at, hashes = fingerprints(words, offsets, gram, window)
-            low = np.searchsorted(known, hashes)
-            found = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes) if len(known) else []
-            at, low = at[found], low[found]
-            times = np.searchsorted(known, hashes[found], "right") - low
-            here = np.repeat(at, times)
-            there = places[np.repeat(low - (np.cumsum(times) - times), times) + np.arange(len(here))]
-            text, item = np.searchsorted(offsets, here, "right") - 1, np.searchsorted(self.offsets, there, "right") - 1
-            pairs.append(np.stack((text, item, here - there), 1))
-        out = []
-        for text, item, shift in np.unique(np.concatenate(pairs), axis=0).tolist() if pairs else []:
-            a, b = max(offsets[text], self.offsets[item] + shift), min(offsets[text + 1], self.offsets[item + 1] + shift)
-            same = np.zeros(b - a + 2, np.int8)
-            same[1:-1] = words[a:b] == self.words[a - shift:b - shift]
-            edges = np.flatnonzero(np.diff(same))
-            least = min(GUARANTEE, self.offsets[item + 1] - self.offsets[item])
-            first = int(a - offsets[text])
-            out += [(text, first + s, first + e, item) for s, e in edges.reshape(-1, 2).tolist() if e - s >= least]
-        return out
+    def find(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of text, first word and end of every shared passage, and of text and item. Words count
+        from the text's start. Work grows with the words and the results, however often words repeat."""
+        spans, items = [np.zeros((0, 3), np.int64)], [np.zeros((0, 2), np.int64)]
+        for p in self.passages:
+            at, hashes = fingerprints(words, offsets, p.gram, p.window)
+            at = at[p.known[np.minimum(np.searchsorted(p.known, hashes), len(p.known) - 1)] == hashes]
+            around = np.unique(at[:, None] - np.arange(p.window))  # every window that a found gram can lie in
+            starts, text = whole_grams(around[around >= 0], offsets, p.length)
+            hashes = gram_hashes(words, starts, p.length)
+            low, high = np.searchsorted(p.hashes, hashes), np.searchsorted(p.hashes, hashes, "right")
+            shared = low < high
+            if not shared.any():
+                continue
+            starts, text, low, high = starts[shared], text[shared], low[shared], high[shared]
+            first = np.ones(len(starts), bool)
+            if p.length == GUARANTEE:  # windows that follow each other are one passage
+                first[1:] = (np.diff(starts) > 1) | (np.diff(text) > 0)
+            last = np.append(first[1:], True)
+            spans.append(np.stack((text[first], starts[first] - offsets[text[first]], starts[last] + p.length - offsets[text[last]]), 1))
+            _, once = np.unique(text * len(p.hashes) + low, return_index=True)
+            counts = high[once] - low[once]
+            items.append(np.stack((np.repeat(text[once], counts), p.items[runs(low[once], counts)]), 1))
+        pairs = np.concatenate(items)
+        pairs = np.unique(pairs[:, 0] * len(self.ids) + pairs[:, 1])
+        return np.concatenate(spans), np.stack(np.divmod(pairs, max(1, len(self.ids))), 1)
 
 
 def _hits(spark: SparkSession, items: list, text: str) -> Column:
@@ -110,8 +141,10 @@ def _hits(spark: SparkSession, items: list, text: str) -> Column:
         for part in slices(pa.RecordBatch.from_arrays([texts], ["t"]), "t"):
             words, offsets = word_hashes(part.column(0))
             rows = [{"n_words": n, "spans": [], "items": []} for n in np.diff(offsets).tolist()]
-            for row, first, end, item in index.value.passages(words, offsets):
+            spans, found = index.value.find(words, offsets)
+            for row, first, end in spans.tolist():
                 rows[row]["spans"].append({"first": first, "end": end})
+            for row, item in found.tolist():
                 rows[row]["items"].append(index.value.ids[item])
             out += rows
         return pa.array(out, _HITS)

@@ -50,6 +50,17 @@ def test_equals_brute_force(spark, block_bytes):
         assert (r.n_words, r.n_hit, r.items) == brute_force(docs[r.doc_id], items), docs[r.doc_id]
 
 
+def test_long_repetitive_texts(spark):
+    """A word or phrase that fills a document and an item costs no more than other words do."""
+    items = [(1, "go " * 30_000), (2, "very " * 9), (3, "one two three " * 10_000), (4, "go " * 12 + "home")]
+    docs = ["go " * 300_000, "so " + "very " * 100_000, "two three one " * 100_000 + "end", "go " * 9, "stay"]
+    want = [(300_000, 300_000, ["1", "4"]), (100_001, 100_000, ["2"]), (300_001, 300_000, ["3"]), (9, 0, []), (1, 0, [])]
+    rows = add_contamination(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                             spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.items) for r in rows] == want
+    assert [len(r.spans) for r in rows] == [1, 99_992, 1, 0, 0]
+
+
 def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b")], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     assert [r.n_hit for r in add_contamination(docs, none).collect()] == [0]
