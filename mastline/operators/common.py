@@ -12,17 +12,23 @@ from mastline.session import checkpoint_dir
 # Largest lookup (allocation bands, tracked operators, ledger rows) that is broadcast
 # to every task. Larger lookups are joined by shuffling instead.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 1 << 26
 
 
-def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when a lookup has at most ``max_rows`` rows (reads at most one row more)."""
-    return lookup.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, size: Column | None = None) -> bool:
+    """True when a lookup has at most ``max_rows`` rows (reads at most one row more) and, where its
+    rows can be long and ``size`` tells their bytes, at most MAX_BROADCAST_BYTES of them."""
+    few = lookup.limit(max_rows + 1)
+    if size is None:
+        return few.count() <= max_rows
+    rows, total = few.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= MAX_BROADCAST_BYTES
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a lookup only after checking it has at most ``max_rows`` rows;
-    otherwise return it as is, so the join shuffles."""
-    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
+def bounded_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, size: Column | None = None) -> DataFrame:
+    """Broadcast a lookup only after checking that it fits (see ``fits_broadcast``); otherwise
+    return it as is, so the join shuffles."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, max_rows, size) else lookup
 
 
 def tracked_operators(exploitants: DataFrame) -> list[str]:
