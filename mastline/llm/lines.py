@@ -59,7 +59,7 @@ def boilerplate_lines(pages: DataFrame, host: str, text: str, ratio: float, fewe
         return F.aggregate(lines, F.lit(0).cast("long"), lambda n, s: n + s["size"])
 
     shared = F.filter("lines", lambda s: F.array_contains("_frequent", s["key"]))
-    telling = (pages.join(bounded_broadcast(frequent), pages["host"].eqNullSafe(F.col("_host")))
+    telling = (pages.join(bounded_broadcast(frequent, size=F.size("_frequent") * 8), pages["host"].eqNullSafe(F.col("_host")))
                .select("host", "page", size(F.col("lines")).alias("size"), shared.alias("lines"))
                .where(size(F.col("lines")) * 2 <= F.col("size")).select("host", "page", "lines"))
     return persist(_frequent(persist(telling, f"{work}/telling"), ratio, fewest), f"{work}/boilerplate")
@@ -76,7 +76,7 @@ def drop_boilerplate(pages: DataFrame, host: str, text: str = "text", ratio: flo
     pages = pages.drop("n_dropped")
     known = boilerplate_lines(pages, host, text, ratio, fewest).select(F.col("host").alias("_host"), F.col("lines").alias("_drop"))
     # Joined by host only while they are few; a page's text moves only beyond that.
-    joined = pages.join(bounded_broadcast(known), pages[host].eqNullSafe(F.col("_host")), "left")
+    joined = pages.join(bounded_broadcast(known, size=F.size("_drop") * 8), pages[host].eqNullSafe(F.col("_host")), "left")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda s: ~F.array_contains("_drop", _line_key(_trimmed(s))))
     cleaned = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))

@@ -16,8 +16,8 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +64,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FEWEST_PAGES = 5
 LONGEST_GROUP = 4  # blocks in a repeated group
 TEXTS = 256  # frequent texts remembered for each step
+ROUNDING = 0.01  # of sums of fractions of pages
 PARTS = 64  # wrappers of one host are merged in so many parts, then once more
 
 
@@ -199,26 +200,33 @@ def _parsed(page: str) -> Iterator[tuple[str, str, int, Element]]:
 
 class Slot(NamedTuple):
     """A step of a wrapper: where it lies, the pages that have it, whether it repeats, the
-    checksum of its text if that is the same everywhere (else None), and the pages that have
-    each of its most frequent texts."""
+    checksum of its text if that is the same everywhere (else None), the pages that have each of
+    its most frequent texts, and by how much these counts, or those of other texts, may fall short."""
 
     path: str
     pages: float
     repeated: bool
     text: int | None
     seen: dict[int, float] = {}
+    lost: float = 0
 
 
-def add_counts(a: dict[int, float], b: dict[int, float]) -> dict[int, float]:
-    """Sum of both. Beyond 2 * TEXTS texts, all counts are lowered alike until TEXTS are left at most,
-    so no count falls short by more than a TEXTS-th of all."""
+def add_counts(a: dict[int, float], b: dict[int, float]) -> tuple[dict[int, float], float]:
+    """Sum of both. Beyond 2 * TEXTS texts, all counts are lowered alike until TEXTS are left at most;
+    the second value tells by how much."""
     out = dict(a)
     for text, n in b.items():
         out[text] = out.get(text, 0) + n
-    if len(out) > 2 * TEXTS:
-        least = sorted(out.values(), reverse=True)[TEXTS]
-        out = {text: n - least for text, n in out.items() if n > least}
-    return out
+    if len(out) <= 2 * TEXTS:
+        return out, 0
+    least = sorted(out.values(), reverse=True)[TEXTS]
+    return {text: n - least for text, n in out.items() if n > least}, least
+
+
+def together(x: Slot, y: Slot, pages: float, repeated: bool) -> Slot:
+    """One step for two that lie at the same path."""
+    seen, lowered = add_counts(x.seen, y.seen)
+    return Slot(x.path, pages, repeated, x.text if x.text == y.text else None, seen, x.lost + y.lost + lowered)
 
 
 def fold(steps: list[Slot]) -> list[Slot]:
@@ -229,8 +237,7 @@ def fold(steps: list[Slot]) -> list[Slot]:
             out.append(step)
             a, b = out[-2 * size:-size], out[-size:]
             if len(a) == size and all(x.path == y.path for x, y in zip(a, b)):
-                out[-2 * size:] = [Slot(x.path, max(x.pages, y.pages), True, x.text if x.text == y.text else None,
-                                            add_counts(x.seen, y.seen)) for x, y in zip(a, b)]
+                out[-2 * size:] = [together(x, y, max(x.pages, y.pages), True) for x, y in zip(a, b)]
         steps = out
     return steps
 
@@ -242,16 +249,14 @@ def align(a: list[Slot], b: list[Slot]) -> list[Slot]:
     out: list[Slot] = []
     for kind, i, j, k, m in SequenceMatcher(None, [s.path for s in a], [s.path for s in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [Slot(x.path, x.pages + y.pages, x.repeated or y.repeated, x.text if x.text == y.text else None,
-                         add_counts(x.seen, y.seen))
-                    for x, y in zip(a[i:j], b[k:m])]
+            out += [together(x, y, x.pages + y.pages, x.repeated or y.repeated) for x, y in zip(a[i:j], b[k:m])]
         else:
             out += a[i:j] + b[k:m]
     return fold(out)
 
 
 def _checksum(text: str) -> int:
-    return crc32(text.encode("utf-8", "replace"))
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=7).digest())
 
 
 def page_wrapper(page: str, weight: float = 1) -> list[Slot]:
@@ -266,10 +271,11 @@ def page_wrapper(page: str, weight: float = 1) -> list[Slot]:
 
 
 def read_steps(wrapper: str | None) -> list[Slot]:
-    return [Slot(*s, {int(text): n for text, n in seen.items()}) for *s, seen in json.loads(wrapper or "[]")]
+    return [Slot(*s, {int(text): n for text, n in seen.items()}, lost) for *s, seen, lost in json.loads(wrapper or "[]")]
 
 
 _WRAPPERS = "host string, pages double, wrapper string"
+_TEXTS = pa.schema({"host": pa.string(), "pages": pa.float64(), "path": pa.string(), "text": pa.int64(), "weight": pa.float64()})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -278,7 +284,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     A page stored n times counts as a n-th each time, so copies needn't be brought together.
 
     Each task aligns the pages it reads, and the few wrappers this leaves are merged in parts,
-    so no task gathers the pages of a host.
+    so no task gathers the pages of a host. Wrappers remember frequent texts only. Where that leaves
+    open whether most pages have a text, the texts at its path are counted one by one.
     """
     def merged(rows: Iterator[tuple[str | None, float, list[Slot]]]) -> pa.Table:
         known: dict[str | None, tuple[float, list[Slot]]] = {}
@@ -295,17 +302,39 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def merge(table: pa.Table) -> pa.Table:
         return merged((h, n, read_steps(w)) for h, n, w in zip(*(table[c].to_pylist() for c in ("host", "pages", "wrapper"))))
 
+    @F.arrow_udf("array<string>")
+    def unsure(wrapper: pa.Array, n: pa.Array) -> pa.Array:
+        return pa.array([unsure_paths(w.as_py(), k.as_py()) for w, k in zip(wrapper, n)], pa.list_(pa.string()))
+
+    def texts_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(h, n, path, text, w) for h, page, w, n, paths in zip(*(c.to_pylist() for c in batch.columns))
+                    for path, text in {(b.path, _checksum(b.text)) for b in blocks(page or "") if not b.outside and b.path in paths}]
+            yield pa.RecordBatch.from_pylist([dict(zip(_TEXTS.names, r)) for r in rows], _TEXTS)
+
     @F.arrow_udf("string")
-    def settled(wrapper: pa.Array, n: pa.Array) -> pa.Array:
-        return pa.array([settle(w.as_py(), k.as_py()) for w, k in zip(wrapper, n)], pa.string())
+    def settled(wrapper: pa.Array, n: pa.Array, counted: pa.Array) -> pa.Array:
+        return pa.array([settle(w.as_py(), k.as_py(), c.as_py()) for w, k, c in zip(wrapper, n, counted)], pa.string())
 
+    work = work_root(pages.sparkSession, "wrappers")
     pages = pages.select("host", "html", F.xxhash64("host", "html", F.length("html")).alias("page"))
-    copies = persist(pages.groupBy("page").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), work_root(pages.sparkSession, "copies"))
-    found = (pages.join(bounded_broadcast(copies), "page", "left")
-             .select("host", "html", (1 / F.coalesce("n", F.lit(1))).alias("weight")).mapInArrow(read, _WRAPPERS))
+    copies = persist(pages.groupBy("page").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), f"{work}/copies")
+    weighted = pages.join(bounded_broadcast(copies), "page", "left").select("host", "html", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
+    found = weighted.mapInArrow(read, _WRAPPERS)
     for part in (F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)), F.lit(0)):
         found = found.withColumn("part", part).groupBy("host", "part").applyInArrow(merge_part(merge), _WRAPPERS)
-    return found.withColumn("wrapper", settled("wrapper", "pages"))
+    found = persist(found, f"{work}/found")
+    open_paths = persist(found.select("host", "pages", unsure("wrapper", "pages").alias("paths")).where(F.size("paths") > 0), f"{work}/open")
+    if open_paths.isEmpty():
+        counted = found.withColumn("counted", F.lit(None).cast("array<struct<path: string, text: long>>"))
+    else:
+        texts = (weighted.join(bounded_broadcast(open_paths, size=F.octet_length(F.array_join("paths", ","))), "host")
+                 .mapInArrow(texts_at, "host string, pages double, path string, text long, weight double")
+                 .groupBy("host", "pages", "path", "text").agg(F.sum("weight").alias("n"))
+                 .where(F.col("n") > F.greatest(F.lit(FEWEST_PAGES), F.col("pages") / 2) - ROUNDING)
+                 .groupBy("host").agg(F.collect_list(F.struct("path", "text")).alias("counted")))
+        counted = found.join(texts, "host", "left")
+    return counted.select("host", "pages", settled("wrapper", "pages", "counted").alias("wrapper"))
 
 
 def merge_part(merge):
@@ -313,23 +342,46 @@ def merge_part(merge):
     return lambda table: merge(table.select(["host", "pages", "wrapper"]))
 
 
-@lru_cache(maxsize=4096)
-def site_texts(wrapper: str | None, pages: float | None) -> frozenset[tuple[str, int]]:
-    """Paths and texts that most pages of their host have, in whatever steps."""
+def text_counts(steps: list[Slot]) -> tuple[dict[tuple[str, int], float], dict[str, float]]:
+    """Pages that have each text at a path, in whatever steps, and by how much the counts of a path may fall short."""
     counts: dict[tuple[str, int], float] = {}
-    for step in read_steps(wrapper):
+    lost: dict[str, float] = {}
+    for step in steps:
+        lost[step.path] = lost.get(step.path, 0) + step.lost
         for text, n in step.seen.items():
             counts[step.path, text] = counts.get((step.path, text), 0) + n
-    return frozenset(k for k, n in counts.items() if n > max(FEWEST_PAGES, (pages or 0) / 2) - 0.01)
+    return counts, lost
+
 
+def most_pages(pages: float | None) -> float:
+    """A text on more pages than this is the site's own."""
+    return max(FEWEST_PAGES, (pages or 0) / 2) - ROUNDING
 
-def settle(wrapper: str, pages: float) -> str:
-    """A finished wrapper, with counts of the site's own texts only."""
-    own = site_texts(wrapper, pages)
-    return json.dumps([s._replace(seen={t: n for t, n in s.seen.items() if (s.path, t) in own}) for s in read_steps(wrapper)])
+
+def unsure_paths(wrapper: str, pages: float) -> list[str]:
+    """Paths with texts that may or may not be on most pages."""
+    (counts, lost), limit = text_counts(read_steps(wrapper)), most_pages(pages)
+    return sorted({path for path, n in lost.items() if n > limit}
+                  | {path for (path, _), n in counts.items() if n <= limit < n + lost[path]})
+
+
+def settle(wrapper: str, pages: float, counted: list[dict] | None) -> str:
+    """A finished wrapper, whose steps know the site's own texts only. ``counted`` holds those of unsure paths."""
+    steps = read_steps(wrapper)
+    own = {k for k, n in text_counts(steps)[0].items() if n > most_pages(pages)} | {(c["path"], c["text"]) for c in counted or ()}
+    at: dict[str, dict[int, float]] = {}
+    for path, text in own:
+        at.setdefault(path, {})[text] = pages
+    return json.dumps([s._replace(seen=at.get(s.path, {}), lost=0) for s in steps])
+
+
+@lru_cache(maxsize=4096)
+def site_texts(wrapper: str | None) -> frozenset[tuple[str, int]]:
+    """Paths and texts that most pages of their host have, by a finished wrapper."""
+    return frozenset((step.path, text) for step in read_steps(wrapper) for text in step.seen)
 
 
-def main_text(page: str | None, wrapper: str | None, pages: float | None) -> str:
+def main_text(page: str | None, wrapper: str | None) -> str:
     """Text of a page's article, one line for each block.
 
     Without an article element, it's every block outside of menus and the like that doesn't
@@ -338,7 +390,7 @@ def main_text(page: str | None, wrapper: str | None, pages: float | None) -> str
     found = [b for b in blocks(page or "") if not b.outside]
     kept = [b for b in found if b.main]
     if not kept:
-        own = site_texts(wrapper, pages)
+        own = site_texts(wrapper)
         kept = [b for b in found if b.linked * 2 <= len(b.text) and (b.path, _checksum(b.text)) not in own]
     return "\n".join(b.text for b in kept)
 
@@ -353,14 +405,14 @@ def extract_pages(pages: DataFrame, url: str = "url", markup: str = "html") -> D
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://([^/:?#]+)", 1))
     wrappers = persist(infer_wrappers(pages.select(host.alias("host"), F.col(markup).alias("html"))),
                        work_root(pages.sparkSession, "wrappers"))
-    known = bounded_broadcast(wrappers.toDF("_host", "_pages", "_wrapper"))
+    known = bounded_broadcast(wrappers.select(F.col("host").alias("_host"), F.col("wrapper").alias("_wrapper")), size=F.octet_length("_wrapper"))
 
     @F.arrow_udf("string")
-    def extract(html: pa.Array, wrapper: pa.Array, n: pa.Array) -> pa.Array:
-        return pa.array([main_text(p.as_py(), w.as_py(), k.as_py()) for p, w, k in zip(html, wrapper, n)], pa.string())
+    def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
+        return pa.array([main_text(p.as_py(), w.as_py()) for p, w in zip(html, wrapper)], pa.string())
 
     return (pages.withColumn("_at", host).join(known, F.col("_at") == F.col("_host"), "left")
-            .withColumn("text", extract(markup, "_wrapper", "_pages"))
+            .withColumn("text", extract(markup, "_wrapper"))
             .select(*pages.columns, "text", F.length("text").cast("long").alias("n_chars")))
 
 

@@ -24,18 +24,18 @@ def soup(i, words):
 
 
 def test_article_without_its_surroundings():
-    assert main_text(ARTICLE, None, None).split("\n") == [
+    assert main_text(ARTICLE, None).split("\n") == [
         "The & title", "One bold word next", "Two lines link", "first", "second"]
 
 
 @pytest.mark.parametrize("page", [None, "", " ", "<", "<p", "<!--", "<script>", "&", "</p></div>", "<a href='x>", "\x00", "<svg><p>x</svg>"])
 def test_broken_markup_gives_a_string(page):
-    assert isinstance(main_text(page, None, None), str)
+    assert isinstance(main_text(page, None), str)
 
 
 def test_cut_page_and_plain_text():
-    assert main_text("<article><p>One</p><p>Tw", None, None) == "One\nTw"
-    assert main_text("just text &lt;3", None, None) == "just text <3"
+    assert main_text("<article><p>One</p><p>Tw", None) == "One\nTw"
+    assert main_text("just text &lt;3", None) == "just text <3"
     assert [b.text for b in blocks("<p>a <i>b</i> <em class=ad>x</em> c</p>") if not b.outside] == ["a b", "c"]
 
 
@@ -57,7 +57,7 @@ def test_wrappers_drop_what_a_host_repeats(spark):
             want = [f"Heading {r.page_id}"] + [f"{w} of page {r.page_id}, and a little more." for w in ["First", "Second", "Third"][:1 + r.page_id % 3]]
             assert r.text.split("\n") == want and r.n_chars == len(r.text)
         elif r.page_id == 102:
-            assert r.text == main_text(ARTICLE, None, None)
+            assert r.text == main_text(ARTICLE, None)
         else:
             assert (r.text, r.n_chars) == ("", 0)
 
@@ -74,11 +74,20 @@ def test_site_texts_with_exceptions_and_in_repeated_groups(spark):
     assert got == [f"Text {i}" + "\nMade in Rome" * (i == 3) for i in range(30)]
 
 
-def test_frequent_texts_outlast_many_others():
-    counts = {}
+def test_counts_tell_how_far_they_fall_short():
+    counts, lost = {}, 0
     for i in range(5000):
-        counts = add_counts(counts, {-1: 1, i: 1})
-    assert len(counts) <= 2 * TEXTS and 5000 - 2 * 5000 / TEXTS <= counts[-1] <= 5000
+        counts, lowered = add_counts(counts, {-1: 1, i: 1})
+        lost += lowered
+    assert len(counts) <= 2 * TEXTS and counts[-1] <= 5000 <= counts[-1] + lost <= 5000 + 2 * 5000 / TEXTS
+
+
+def test_site_text_on_just_over_half_of_pages_among_many_others(spark):
+    """A line stands on 21 of 40 pages, at the path of thousands of other lines."""
+    own = [[f"Line {i} of page {page}" for i in range(700)] for page in range(40)]
+    line = "<div>{}</div>".format
+    got = extracted(spark, ["".join(map(line, [*lines, "Follow us"] if page < 21 else [*lines, "Goodbye"])) for page, lines in enumerate(own)])
+    assert got == ["\n".join(lines if page < 21 else [*lines, "Goodbye"]) for page, lines in enumerate(own)]
 
 
 @pytest.mark.parametrize("layout", ['style="overflow:hidden"', 'class="overflow-hidden"', 'class="with-sidebar"', 'class="sidebar-layout"',
@@ -86,12 +95,12 @@ def test_frequent_texts_outlast_many_others():
 def test_layout_around_an_article(layout):
     inner = "<article><p>The text</p><div class=share>Share</div></article><div class=sidebar>More</div>"
     for page in (f"<div {layout}>{inner}</div>", f"<main><div {layout}>{inner}</div></main>"):
-        assert main_text(page, None, None) == "The text"
+        assert main_text(page, None) == "The text"
 
 
 @pytest.mark.parametrize("mark", ["hidden", 'hidden=""', 'style="display: none"', "class=hidden", "class=related"])
 def test_hidden_and_other_parts_stay_out(mark):
-    assert main_text(f"<div>The text</div><div {mark}><article>Other</article></div>", None, None) == "The text"
+    assert main_text(f"<div>The text</div><div {mark}><article>Other</article></div>", None) == "The text"
 
 
 def test_copies_and_article_headings_keep_their_text(spark):
@@ -104,12 +113,12 @@ def test_copies_and_article_headings_keep_their_text(spark):
 @pytest.mark.parametrize("part", ['<h2 id="related-work">Kept</h2>', '<h2 id="search">Kept</h2>', '<p class="social-history">Kept</p>',
                                   '<p id="comments">Kept</p>', '<section id="comments-on-plato">Kept</section>'])
 def test_article_parts_named_after_their_words(part):
-    assert main_text(f"<article><p>Text</p>{part}</article>", None, None) == "Text\nKept"
+    assert main_text(f"<article><p>Text</p>{part}</article>", None) == "Text\nKept"
 
 
 @pytest.mark.parametrize("name", ["ad-300x250", "site-footer", "cookieNotice", "share-buttons", "related", "sidebar_left"])
 def test_whole_names_of_other_parts(name):
-    assert main_text(f"<article><p>Text</p><div class='{name}'>Other</div></article>", None, None) == "Text"
+    assert main_text(f"<article><p>Text</p><div class='{name}'>Other</div></article>", None) == "Text"
 
 
 def test_numbered_names_share_a_wrapper():
