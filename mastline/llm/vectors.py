@@ -3,7 +3,8 @@
 Unit vectors are turned onto their principal axes and cut into cells as wide as the largest
 distance of a linked pair. Sorted by their cells, they form sequences in which only neighbouring
 cells can hold links. Blocks of the sequence are joined with each other by halving both until a
-part is provably too far away or small enough to compare.
+part is provably too far away or small enough to compare. Blocks that lie too far apart along all
+axes together are never brought together.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ BLOCK = 8192  # vectors in a block: a task holds two blocks
 LEAF = 512  # vectors compared at once
 GRID_AXES = 6
 ROUNDING = 1e-15  # cosines this close to the limit are equal to it
+FREQUENT = 1000  # vectors that fill more than one in so many rows, of which there are fewer, are joined by broadcast
 AXES_SAMPLE = 20_000  # vectors the axes are fitted on at most; they decide speed, not results
 
 
@@ -69,6 +71,43 @@ def block_links(a: np.ndarray, b: np.ndarray | None, similar: float) -> Iterator
             yield left, right
 
 
+def near_blocks(placed: DataFrame, axes: np.ndarray, similar: float) -> DataFrame:
+    """block and other (not smaller) of all blocks that may hold links between them.
+
+    ``placed`` has the block and vector (v) of every row. Each block is bounded along all axes. Blocks
+    meet by the cells of the first axis, and only those stay whose bounds are near enough.
+    """
+    far, width = 2 - 2 * similar + 1e-9, axes.shape[0]
+    schema = pa.schema({"block": pa.int32(), "low": pa.list_(pa.float64()), "high": pa.list_(pa.float64())})
+
+    def bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            turned, block = matrix(batch.column(1), width) @ axes, batch.column(0).to_numpy()
+            for b in np.unique(block).tolist():
+                low, high = known.get(b, (np.inf, -np.inf))
+                rows = turned[block == b]
+                known[b] = np.minimum(low, rows.min(0)), np.maximum(high, rows.max(0))
+        yield pa.RecordBatch.from_pylist([{"block": b, "low": low, "high": high} for b, (low, high) in known.items()], schema)
+
+    def whole(table: pa.Table) -> pa.Table:
+        low, high = (np.array(table[c].to_pylist()) for c in ("low", "high"))
+        return pa.Table.from_pylist([{"block": table["block"][0].as_py(), "low": low.min(0), "high": high.max(0)}], schema)
+
+    columns = "block int, low array<double>, high array<double>"
+    boxes = persist(placed.select("block", "v").mapInArrow(bounds, columns).groupBy("block").applyInArrow(whole, columns),
+                    work_root(placed.sparkSession, "blocks"))
+    cell = float(np.sqrt(far))
+    first, last = (F.floor(F.get(c, F.lit(0)) / cell) for c in ("low", "high"))
+    one = boxes.select("*", F.explode(F.sequence(first, last)).alias("cell"))
+    two = boxes.select(F.col("block").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"),
+                       F.explode(F.sequence(first - 1, last + 1)).alias("cell"))
+    minus = lambda a, b: F.zip_with(a, b, lambda x, y: x - y)
+    gaps = F.zip_with(minus("low", "high2"), minus("low2", "high"), lambda x, y: F.greatest(x, y, F.lit(0.0)))
+    return (one.join(two, "cell").where("block <= other")
+            .where(F.aggregate(gaps, F.lit(0.0), lambda n, g: n + g * g) <= far).select("block", "other").distinct())
+
+
 def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "embedding",
                     similar: float = SIMILAR, block: int = BLOCK) -> DataFrame:
     """key, n_links (other rows with a cosine of at least ``similar``) and component (smallest
@@ -87,7 +126,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     known = rows.where(F.coalesce(usable, F.lit(False)))
     work = work_root(spark, "vectors")
     distinct = persist(known.groupBy("v").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")), f"{work}/distinct")
-    total, width = distinct.agg(F.count(F.lit(1)), F.max(F.size("v"))).first()
+    total, width, n_rows = distinct.agg(F.count(F.lit(1)), F.max(F.size("v")), F.sum("n")).first()
     if not total:
         return rows.select(F.col("id").alias(key), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     share = F.pmod(F.xxhash64("id"), F.lit(max(1, total // AXES_SAMPLE))) == 0
@@ -113,15 +152,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
 
     placed = persist(ordered.withColumn("block", block_of("at")), f"{work}/placed")
 
-    @F.arrow_udf("array<int>")
-    def first_cells(v: pa.Array) -> pa.Array:
-        first = np.floor(matrix(v, width) @ axes[:, :1] / cell).astype(np.int32)
-        return pa.array(first.tolist(), pa.list_(pa.int32()))
-
-    # Only blocks with neighbouring cells on the first axis can hold links between them.
-    cells = placed.select("block", F.explode(first_cells("v")).alias("cell")).distinct()
-    near = cells.select(F.col("block").alias("other"), F.explode(F.array(*[F.col("cell") + d for d in (-1, 0, 1)])).alias("cell"))
-    pairs = cells.join(near, "cell").where("block <= other").select("block", "other").distinct()
+    pairs = persist(near_blocks(placed, axes, similar), f"{work}/pairs")
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("block", "other"))).alias("side"))
 
     def join(table: pa.Table) -> pa.Table:
@@ -153,9 +184,14 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     linked = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
     result = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(linked, "id", "left")
               .select("v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-                      F.coalesce("component", "id").alias("component")))
+                      F.coalesce("component", "id").alias("component"), (F.col("n") * FREQUENT > n_rows).alias("frequent")))
+    result = persist(result, f"{work}/result")
+    # Rows of frequent vectors never move, so none of these fills a task.
+    told = known.join(F.broadcast(result.where("frequent").drop("frequent")), "v", "left")
+    rest = told.where("component IS NULL").select("id", "v").join(result.where("NOT frequent"), "v")
     lone = rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).cast("long"), "id")
-    return known.join(result, "v").select("id", "n_links", "component").union(lone).toDF(key, "n_links", "component")
+    told, rest = (d.select("id", "n_links", "component") for d in (told.where("component IS NOT NULL"), rest))
+    return told.union(rest).union(lone).toDF(key, "n_links", "component")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from mastline.llm.components import components
-from mastline.llm.vectors import embedding_duplicates, similar_vectors
+from mastline.llm.vectors import embedding_duplicates, near_blocks, principal_axes, similar_vectors
 
 
 def brute_force(rows, similar=0.9):
@@ -32,6 +32,15 @@ def test_equals_brute_force(spark, block):
     assert got == brute_force(rows)
 
 
+def test_only_near_blocks_meet(spark):
+    """Sixteen clusters, each around its own direction: no axis alone tells them apart."""
+    rng = np.random.default_rng(2)
+    x = np.repeat(np.eye(16), 30, 0) + rng.normal(size=(480, 16)) * 0.01
+    axes = principal_axes(x / np.linalg.norm(x, axis=1, keepdims=True))
+    placed = spark.createDataFrame([(i // 30, v) for i, v in enumerate(x.tolist())], "block int, v array<double>")
+    assert sorted(map(tuple, near_blocks(placed, axes, 0.9).collect())) == [(b, b) for b in range(16)]
+
+
 def test_empty_table(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
