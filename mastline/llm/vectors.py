@@ -152,7 +152,7 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
 
     placed = persist(ordered.withColumn("block", block_of("at")), f"{work}/placed")
 
-    pairs = persist(near_blocks(placed, axes, similar), f"{work}/pairs")
+    pairs = near_blocks(placed, axes, similar)
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("block", "other"))).alias("side"))
 
     def join(table: pa.Table) -> pa.Table:
@@ -185,13 +185,14 @@ def similar_vectors(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
     result = (distinct.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(linked, "id", "left")
               .select("v", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"),
                       F.coalesce("component", "id").alias("component"), (F.col("n") * FREQUENT > n_rows).alias("frequent")))
-    result = persist(result, f"{work}/result")
-    # Rows of frequent vectors never move, so none of these fills a task.
-    told = known.join(F.broadcast(result.where("frequent").drop("frequent")), "v", "left")
-    rest = told.where("component IS NULL").select("id", "v").join(result.where("NOT frequent"), "v")
+    if distinct.where(F.col("n") * FREQUENT > n_rows).isEmpty():
+        told = rows.join(result, "v")
+    else:  # rows of frequent vectors never move, so none of these fills a task
+        result = persist(result, f"{work}/result")
+        often = F.broadcast(result.where("frequent"))
+        told = rows.join(often, "v", "left_anti").join(result.where("NOT frequent"), "v").unionByName(rows.join(often, "v"))
     lone = rows.where(~F.coalesce(usable, F.lit(False))).select("id", F.lit(0).cast("long"), "id")
-    told, rest = (d.select("id", "n_links", "component") for d in (told.where("component IS NOT NULL"), rest))
-    return told.union(rest).union(lone).toDF(key, "n_links", "component")
+    return told.select("id", "n_links", "component").union(lone).toDF(key, "n_links", "component")
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
