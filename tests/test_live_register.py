@@ -44,6 +44,20 @@ def test_each_delivery_replaces_its_departments_earlier_one(spark, scratch):
     assert state(register.live_register(spark, landing, root)) == {1: (8, "78", 0), 2: (3, "92", 1), 4: (3, "92", 0)}
 
 
+def test_deliveries_are_taken_in_by_ten_streams(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/register"
+    for number in (1, 2, 12, 30):
+        land(landing, 5, number, delivery([mast(number, f"{number + 10}000")], [antenna(number)]))
+    want = {number: (number, str(number + 10), 1) for number in (1, 2, 12, 30)}
+    assert state(register.live_register(spark, landing, root)) == want
+    listed = {r.download_id: r.batch_id for r in spark.read.parquet(f"{root}/files").collect()}
+    assert len(set(listed.values())) == 4 and {number: (batch >> 40) - 1 for number, batch in listed.items()} == {1: 1, 2: 2, 12: 2, 30: 0}
+    for number, batch in listed.items():  # replays
+        register.take_delivery(read_landing(spark, landing).where(F.col("download_id") == number), batch, root)
+    assert state(register.live_register(spark, landing, root)) == want
+    assert spark.read.parquet(f"{root}/files").count() == 4
+
+
 def test_a_delivery_without_its_list_entry_is_invisible(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/register"
     land(landing, 5, 1, delivery([mast(1, "78000")], []))
