@@ -34,6 +34,10 @@ def test_plan_has_no_pairs_and_no_python(spark, sf001, job):
         assert node not in text, node
 
 
+def test_orphans_are_found_without_bringing_antenna_rows_together(spark, sf001):
+    assert "Join" not in plan_text(quality.orphan_antennas(spark, sf001))
+
+
 def test_band_lookup_is_broadcast(spark, sf001):
     text = plan_text(matrix.count_inactive_antennas(spark, sf001))
     assert "BroadcastExchange" in text
