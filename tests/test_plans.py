@@ -4,6 +4,8 @@ and lookups broadcast."""
 import pytest
 
 from mastline.jobs import departments, mail, matrix, quality
+from mastline.operators.ingest import rows_by_mast
+from mastline.sources.tables import read_tables
 from tests.compare import duckdb_rows
 
 JOBS = [
@@ -38,6 +40,13 @@ def test_orphans_are_found_without_bringing_antenna_rows_together(spark, sf001):
     assert "Join" not in plan_text(quality.orphan_antennas(spark, sf001))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_antenna_rows_are_matched_with_masts_unsorted(spark, sf001, how):
+    t = read_tables(spark, sf001, "supports", "antennes")
+    text = plan_text(rows_by_mast(t["antennes"], t["supports"].select("support_id"), how))
+    assert "ShuffledHashJoin" in text and "Sort" not in text
+
+
 def test_band_lookup_is_broadcast(spark, sf001):
     text = plan_text(matrix.count_inactive_antennas(spark, sf001))
     assert "BroadcastExchange" in text
