@@ -38,8 +38,10 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     spark = batch.sparkSession
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     files = ingest.deliveries(batch)
-    records = store.persist(arc.read_export_archives(files.where(F.col("status") == "ok")),
-                            _batch_path(root, "_records", batch_id), mode=store.REPLAY)
+    usable = files.where(F.col("status") == "ok")
+    # One table file can hold many archives: they are spread over tasks.
+    usable = usable.repartition(ingest.archive_tasks(usable))
+    records = store.persist(arc.read_export_archives(usable), _batch_path(root, "_records", batch_id), mode=store.REPLAY)
     corrupt = records.where("not ok").select("download_id", F.lit(True).alias("_corrupt"))
     names = files.select("download_id", "archive")
     masts = arc.typed_records(records, arc.SUPPORTS_MEMBER).join(names, "download_id")

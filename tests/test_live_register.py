@@ -114,6 +114,15 @@ def test_the_stored_ledger_is_stamped_once_for_each_batch(spark, scratch):
     assert stored() == want
 
 
+def test_archives_of_one_table_file_are_spread_over_tasks(spark, scratch):
+    files = [(n, f"{n}.zip", delivery([mast(n, "78000")], [antenna(n)] * 50)) for n in range(1, 9)]
+    downloads_frame(spark, files).coalesce(1).write.parquet(f"{scratch}/downloads")
+    ledger = frame(spark, "departements", [dict(dp_id=1, dp_numero="78")])
+    ingest.process_batch(spark.read.parquet(f"{scratch}/downloads"), 0, ledger, scratch, dt.datetime(2026, 7, 1))
+    records = spark.read.parquet(f"{scratch}/_records/batch_id=0")
+    assert len(records.inputFiles()) > 1 and records.select("download_id").distinct().count() == 8
+
+
 def test_ledger_after_all_given_files(spark, sf001, scratch):
     found = streams.stream_archive_ingest_ledger(spark, sf001, scratch)
     before = {r.dp_id: r for r in spark.read.parquet(f"{sf001}/departements.parquet").collect()}
