@@ -37,10 +37,11 @@ def process_batch(batch: DataFrame, batch_id: int, departements: DataFrame, root
     """Stage one micro-batch of downloads; safe to run again for the same batch id."""
     spark = batch.sparkSession
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    files = ingest.deliveries(batch)
-    usable = files.where(F.col("status") == "ok")
-    # One table file can hold many archives: they are spread over tasks.
-    usable = usable.repartition(ingest.archive_tasks(usable))
+    found = ingest.deliveries(batch)
+    # A batch is read whole whatever is asked of it, so what is small is written first. One table file can hold
+    # many archives: they are spread over tasks.
+    files = store.persist(found.drop("url", "content"), _batch_path(root, "_files", batch_id), mode=store.REPLAY)
+    usable = found.where(F.col("status") == "ok").repartition(ingest.archive_tasks(files.where(F.col("status") == "ok")))
     records = store.persist(arc.read_export_archives(usable), _batch_path(root, "_records", batch_id), mode=store.REPLAY)
     corrupt = records.where("not ok").select("download_id", F.lit(True).alias("_corrupt"))
     names = files.select("download_id", "archive")
